@@ -187,6 +187,187 @@ DAILY_RUN = _BACKFILL.replace("{end}", "2018-11-15") + """ SELECT rank AS line_n
   coalesce(title, '') || '|' || coalesce(CAST(total_duration AS VARCHAR), '') AS line
 FROM ranked r JOIN passing p ON r.ds = p.ds WHERE r.ds = DATE '2018-11-15' AND rank <= 10"""
 
+
+_UTC_DATE = "CAST(make_timestamp((ts - (ts % 1000)) // 1000 * 1000000) AS DATE)"
+_FILE_DATE = "CAST(regexp_extract(source_file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)"
+
+LOCATION_TRAFFIC = """SELECT e.station_id, s.station_name, CAST(sum(dep) AS BIGINT) AS num_departures,
+  CAST(sum(arr) AS BIGINT) AS num_arrivals
+FROM (SELECT from_station_id AS station_id, 1 AS dep, 0 AS arr FROM bike_trips
+      UNION ALL SELECT to_station_id, 0, 1 FROM bike_trips) e
+LEFT JOIN stations s ON s.station_id = e.station_id WHERE e.station_id IS NOT NULL GROUP BY ALL"""
+
+POPULAR_ROUTES = """SELECT CAST(row_number() OVER (ORDER BY trips DESC, from_station_id, to_station_id) AS INTEGER) AS rank,
+  from_station_id, to_station_id, trips FROM (
+  SELECT from_station_id, to_station_id, count(*) AS trips FROM bike_trips
+  WHERE from_station_id IS NOT NULL AND to_station_id IS NOT NULL GROUP BY ALL)
+ORDER BY trips DESC, from_station_id, to_station_id LIMIT 20"""
+
+STATION_DAILY_BALANCE = """SELECT station_id, day, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+  CAST(sum(arr) - sum(dep) AS BIGINT) AS net
+FROM (SELECT from_station_id AS station_id, CAST(start_time AS DATE) AS day, 1 AS dep, 0 AS arr FROM bike_trips
+      UNION ALL SELECT to_station_id, CAST(end_time AS DATE), 0, 1 FROM bike_trips WHERE to_station_id IS NOT NULL)
+WHERE station_id IS NOT NULL GROUP BY ALL"""
+
+TRIP_DURATION_STATS = """SELECT user_type, count(*) AS trips, avg(trip_duration) AS mean_seconds,
+  quantile_disc(trip_duration, 0.5) AS median_seconds, quantile_disc(trip_duration, 0.9) AS p90_seconds
+FROM (SELECT DISTINCT ON (trip_id) * FROM bike_trips) GROUP BY user_type"""
+
+STATION_NAME_CHANGES = """WITH uses AS (
+  SELECT from_station_id AS station_id, from_station_name AS name, start_time AS t FROM bike_trips
+  UNION ALL SELECT to_station_id, to_station_name, end_time FROM bike_trips WHERE to_station_id IS NOT NULL),
+per AS (SELECT station_id, name, min(t) AS first_seen, max(t) AS last_seen FROM uses
+        WHERE station_id IS NOT NULL GROUP BY ALL)
+SELECT * FROM per WHERE station_id IN (SELECT station_id FROM per GROUP BY station_id HAVING count(*) >= 2)"""
+
+TRIPS_DEDUP = "SELECT DISTINCT ON (trip_id) * FROM bike_trips"
+
+LOG_FILE_MANIFEST = f"""SELECT source_file, {_FILE_DATE} AS ds, count(*) AS lines,
+  count(*) FILTER (WHERE page = 'NextSong') AS plays, make_timestamp(min(ts) * 1000) AS first_event,
+  make_timestamp(max(ts) * 1000) AS last_event,
+  count(*) FILTER (WHERE {_UTC_DATE} < {_FILE_DATE}) AS late_lines,
+  count(*) FILTER (WHERE {_UTC_DATE} > {_FILE_DATE}) AS early_lines
+FROM log_events GROUP BY source_file"""
+
+TYPE_VIOLATIONS = """SELECT source_file, count(*) AS lines,
+  count(*) FILTER (WHERE NOT (userid IS NULL OR userid = '' OR (regexp_full_match(userid, '[0-9]{1,10}')
+    AND TRY_CAST(userid AS HUGEINT) <= 2147483647))) AS bad_userid,
+  count(*) FILTER (WHERE sessionid IS NULL) AS bad_sessionid, count(*) FILTER (WHERE ts IS NULL) AS bad_ts
+FROM log_events GROUP BY source_file"""
+
+
+def _trunc(table: str, col: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+            f"count(*) FILTER (WHERE strlen({col}) > 256) AS truncated, CAST(max(strlen({col})) AS INTEGER) AS max_bytes "
+            f"FROM {table}")
+
+
+TRUNCATED_VALUES = " UNION ALL ".join(
+    [_trunc("log_events", c) for c in _EVENT_STRINGS] + [_trunc("song_files", c) for c in _SONG_STRINGS])
+
+LATE_LINES_BY_LAG = f"""SELECT CAST(datediff('day', {_UTC_DATE}, {_FILE_DATE}) AS INTEGER) AS lag_days, count(*) AS lines,
+  count(*) FILTER (WHERE page = 'NextSong') AS plays FROM log_events GROUP BY 1"""
+
+_RAW_LINE = ("artist, auth, firstname, gender, iteminsession, lastname, length, level, location, method, page, "
+             "registration, sessionid, song, status, ts, useragent, userid")
+
+DUPLICATE_LINES_PER_FILE = f"""WITH per AS (SELECT source_file, {_RAW_LINE}, count(*) AS copies, {_FILE_DATE} AS ds
+  FROM log_events GROUP BY ALL),
+firsts AS (SELECT *, min(ds) OVER (PARTITION BY {_RAW_LINE}) AS first_ds FROM per)
+SELECT source_file, CAST(sum(copies) AS BIGINT) AS lines, count(*) AS distinct_lines,
+  count(*) FILTER (WHERE first_ds < ds) AS resent_lines FROM firsts GROUP BY source_file"""
+
+CATALOGUE_DUPLICATES = """SELECT song_id, count(*) AS files, count(DISTINCT duration) AS distinct_durations,
+  count(DISTINCT (num_songs, artist_id, artist_name, artist_latitude, artist_longitude, artist_location, title,
+                  duration, year)) = 1 AS identical
+FROM song_files GROUP BY song_id HAVING count(*) >= 2"""
+
+ARTIST_VARIANTS = STAR + """ SELECT artistid, count(*) AS variants,
+  count(DISTINCT location) + max(CASE WHEN location IS NULL THEN 1 ELSE 0 END) AS locations
+FROM artists GROUP BY artistid HAVING count(*) >= 2"""
+
+TITLE_COLLISIONS = STAR + """ SELECT title, count(DISTINCT song_id) AS songs, count(DISTINCT artist_id) AS artists
+FROM staged_songs WHERE title IS NOT NULL GROUP BY title HAVING count(DISTINCT song_id) >= 2"""
+
+UNMATCHED_PLAYS = STAR + """ SELECT song, artist, count(*) AS plays, count(DISTINCT userid) AS listeners
+FROM refresh_plays p WHERE NOT EXISTS (SELECT 1 FROM staged_songs s
+  WHERE s.title = p.song AND s.artist_name = p.artist AND s.duration = p.length) GROUP BY ALL"""
+
+SONGPLAY_KEY_COLLISIONS = STAR + """ SELECT songplay_id, count(*) AS rows, count(DISTINCT songid) AS distinct_songs,
+  count(DISTINCT userid) AS distinct_users FROM songplays GROUP BY songplay_id HAVING count(*) > 1"""
+
+FACT_PARTITION_COUNTS = STAR + """ SELECT ds, count(*) AS rows, count(songid) AS matched,
+  count(DISTINCT songplay_id) AS distinct_keys, count(DISTINCT userid) AS listeners FROM daily_fact GROUP BY ds"""
+
+_LEVEL_SEQ = STAR + """, lv AS (SELECT DISTINCT userid, ts, sessionid, iteminsession, level
+  FROM (SELECT * EXCLUDE (ds) FROM refresh_plays WHERE false UNION ALL
+        SELECT """ + LINE_COLS + """ FROM (SELECT DISTINCT """ + LINE_COLS + """ FROM staged_events))
+  WHERE userid IS NOT NULL AND level IN ('free', 'paid')),
+seq AS (SELECT *, lag(level) OVER (PARTITION BY userid ORDER BY ts, sessionid, iteminsession, level) AS prev FROM lv)"""
+
+LEVEL_CHANGES = _LEVEL_SEQ + """ SELECT userid, ts AS change_ts, prev AS from_level, level AS to_level
+FROM seq WHERE prev IS NOT NULL AND prev <> level"""
+
+USERS_LEVEL_HISTORY = _LEVEL_SEQ + """, starts AS (SELECT userid, level, ts AS valid_from FROM seq
+  WHERE prev IS NULL OR prev <> level)
+SELECT userid, level, valid_from, lead(valid_from) OVER (PARTITION BY userid ORDER BY valid_from) AS valid_to,
+  lead(valid_from) OVER (PARTITION BY userid ORDER BY valid_from) IS NULL AS is_current FROM starts"""
+
+_ALL_LINES = "(SELECT " + LINE_COLS + ", min(ds) AS ds FROM staged_events GROUP BY ALL)"
+
+CANCELLATION_USERS = STAR + f""", lines AS (SELECT * FROM {_ALL_LINES} WHERE userid IS NOT NULL),
+c AS (SELECT userid, arg_min(ts, (ts, level)) AS cancel_ts, arg_min(level, (ts, level)) AS level
+      FROM lines WHERE page = 'Cancellation Confirmation' GROUP BY userid)
+SELECT c.userid, c.cancel_ts, c.level,
+  count(*) FILTER (WHERE l.page = 'NextSong' AND l.ts < c.cancel_ts) AS plays_before,
+  count(DISTINCT CAST(make_timestamp((l.ts - (l.ts % 1000)) // 1000 * 1000000) AS DATE)) AS active_days
+FROM c JOIN lines l ON l.userid = c.userid GROUP BY ALL"""
+
+USERS_UPSERT = STAR + """ SELECT userid, arg_max(firstname, k) AS first_name, arg_max(lastname, k) AS last_name,
+  arg_max(gender, k) AS gender, arg_max(level, k) AS level FROM (
+  SELECT *, row_number() OVER (PARTITION BY userid ORDER BY ts DESC, ds DESC, iteminsession DESC,
+    level ASC NULLS FIRST, gender ASC NULLS FIRST) AS rn, 0 AS k FROM refresh_plays WHERE userid IS NOT NULL)
+WHERE rn = 1 GROUP BY userid"""
+
+PAGE_FUNNEL = STAR + """, l AS (SELECT userid, page, ts FROM staged_events WHERE userid IS NOT NULL),
+s1 AS (SELECT userid, min(ts) AS t FROM l WHERE page = 'Home' GROUP BY userid),
+s2 AS (SELECT l.userid, min(l.ts) AS t FROM l JOIN s1 ON l.userid = s1.userid AND l.ts > s1.t WHERE page = 'NextSong' GROUP BY 1),
+s3 AS (SELECT l.userid, min(l.ts) AS t FROM l JOIN s2 ON l.userid = s2.userid AND l.ts > s2.t WHERE page = 'Upgrade' GROUP BY 1),
+s4 AS (SELECT l.userid, min(l.ts) AS t FROM l JOIN s3 ON l.userid = s3.userid AND l.ts > s3.t
+       WHERE page = 'Submit Upgrade' GROUP BY 1)
+SELECT 1 AS step, 'Home' AS page, (SELECT count(*) FROM s1) AS listeners
+UNION ALL SELECT 2, 'NextSong', (SELECT count(*) FROM s2) UNION ALL SELECT 3, 'Upgrade', (SELECT count(*) FROM s3)
+UNION ALL SELECT 4, 'Submit Upgrade', (SELECT count(*) FROM s4)"""
+
+RETENTION_COHORTS = STAR + """, w AS (SELECT DISTINCT userid,
+    date_trunc('week', CAST(make_timestamp((ts - (ts % 1000)) // 1000 * 1000000) AS DATE)) AS monday
+  FROM refresh_plays WHERE userid IS NOT NULL),
+c AS (SELECT userid, min(monday) AS cm FROM w GROUP BY userid)
+SELECT CAST(isoyear(c.cm) * 100 + week(c.cm) AS INTEGER) AS cohort_week,
+  CAST(datediff('day', c.cm, w.monday) // 7 AS INTEGER) AS week_offset, count(*) AS listeners
+FROM w JOIN c ON w.userid = c.userid GROUP BY ALL"""
+
+DAILY_ACTIVE_USERS = STAR + """ SELECT CAST(make_timestamp((ts - (ts % 1000)) // 1000 * 1000000) AS DATE) AS event_date,
+  count(*) AS lines,
+  count(DISTINCT userid) FILTER (WHERE auth = 'Logged In') AS listeners,
+  count(DISTINCT userid) FILTER (WHERE auth = 'Logged In' AND level = 'paid') AS paid_listeners
+FROM staged_events GROUP BY 1"""
+
+USER_LISTENING_SUMMARY = STAR + """ SELECT userid, count(*) AS plays, count(DISTINCT sessionid) AS sessions,
+  CAST(sum(length) AS BIGINT) AS listening_seconds,
+  min(make_timestamp((ts - (ts % 1000)) // 1000 * 1000000)) AS first_play,
+  max(make_timestamp((ts - (ts % 1000)) // 1000 * 1000000)) AS last_play
+FROM refresh_plays WHERE userid IS NOT NULL GROUP BY userid"""
+
+SESSION_SUMMARY = STAR + f""" SELECT sessionid,
+  CASE WHEN count(DISTINCT userid) = 1 THEN max(userid) END AS userid, count(*) AS lines,
+  count(*) FILTER (WHERE page = 'NextSong') AS plays, min(ts) AS first_ts, max(ts) AS last_ts,
+  (max(ts) - min(ts)) / 1000.0 AS span_seconds FROM {_ALL_LINES} GROUP BY sessionid"""
+
+USER_RUNNING_LISTENING = STAR + """ SELECT userid, event_date, day_seconds,
+  CAST(sum(day_seconds) OVER (PARTITION BY userid ORDER BY event_date) AS BIGINT) AS running_seconds FROM (
+  SELECT userid, CAST(make_timestamp((ts - (ts % 1000)) // 1000 * 1000000) AS DATE) AS event_date,
+    CAST(coalesce(sum(length), 0) AS BIGINT) AS day_seconds
+  FROM refresh_plays WHERE userid IS NOT NULL GROUP BY ALL)"""
+
+PLAYS_BY_HOUR_WEEKDAY = STAR + """ SELECT CAST(dayofweek(start_time) AS VARCHAR) AS weekday,
+  CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS plays, count(DISTINCT userid) AS listeners,
+  count(songid) AS matched FROM songplays GROUP BY ALL"""
+
+PLAYS_ROLLUP_LEVEL_GENDER = STAR + """ SELECT level, gender, CAST(grouping(level) + grouping(gender) AS INTEGER) AS grouping,
+  count(*) AS plays, count(DISTINCT userid) AS listeners FROM refresh_plays GROUP BY ROLLUP (level, gender)"""
+
+TOP_SONGS_PER_LOCATION = STAR + """ SELECT location, CAST(rank AS INTEGER) AS rank, songid, plays FROM (
+  SELECT location, songid, plays, row_number() OVER (PARTITION BY location ORDER BY plays DESC, songid) AS rank
+  FROM (SELECT location, songid, count(*) AS plays FROM songplays
+        WHERE songid IS NOT NULL AND location IS NOT NULL GROUP BY ALL)) WHERE rank <= 3"""
+
+TOP_ARTISTS = STAR + """ SELECT CAST(row_number() OVER (ORDER BY plays DESC, t.artistid) AS INTEGER) AS rank,
+  t.artistid, n.name, plays, listeners FROM (
+  SELECT artistid, count(*) AS plays, count(DISTINCT userid) AS listeners FROM songplays
+  WHERE artistid IS NOT NULL GROUP BY artistid ORDER BY plays DESC, artistid LIMIT 20) t
+LEFT JOIN (SELECT artistid, min(name) AS name FROM artists GROUP BY artistid) n ON n.artistid = t.artistid"""
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 BY_QUERY: dict[str, str] = {
     "stage_log_events": STAGE_LOG_EVENTS,
@@ -217,4 +398,35 @@ BY_QUERY: dict[str, str] = {
     "load_dimension_append": LOAD_DIMENSION_APPEND,
     "backfill_runs": BACKFILL_RUNS,
     "daily_run": DAILY_RUN,
+    "location_traffic": LOCATION_TRAFFIC,
+    "popular_routes": POPULAR_ROUTES,
+    "station_daily_balance": STATION_DAILY_BALANCE,
+    "trip_duration_stats": TRIP_DURATION_STATS,
+    "station_name_changes": STATION_NAME_CHANGES,
+    "trips_dedup": TRIPS_DEDUP,
+    "log_file_manifest": LOG_FILE_MANIFEST,
+    "type_violations": TYPE_VIOLATIONS,
+    "truncated_values": TRUNCATED_VALUES,
+    "late_lines_by_lag": LATE_LINES_BY_LAG,
+    "duplicate_lines_per_file": DUPLICATE_LINES_PER_FILE,
+    "catalogue_duplicates": CATALOGUE_DUPLICATES,
+    "artist_variants": ARTIST_VARIANTS,
+    "title_collisions": TITLE_COLLISIONS,
+    "unmatched_plays": UNMATCHED_PLAYS,
+    "songplay_key_collisions": SONGPLAY_KEY_COLLISIONS,
+    "fact_partition_counts": FACT_PARTITION_COUNTS,
+    "level_changes": LEVEL_CHANGES,
+    "users_level_history": USERS_LEVEL_HISTORY,
+    "cancellation_users": CANCELLATION_USERS,
+    "users_upsert": USERS_UPSERT,
+    "page_funnel": PAGE_FUNNEL,
+    "retention_cohorts": RETENTION_COHORTS,
+    "daily_active_users": DAILY_ACTIVE_USERS,
+    "user_listening_summary": USER_LISTENING_SUMMARY,
+    "session_summary": SESSION_SUMMARY,
+    "user_running_listening": USER_RUNNING_LISTENING,
+    "plays_by_hour_weekday": PLAYS_BY_HOUR_WEEKDAY,
+    "plays_rollup_level_gender": PLAYS_ROLLUP_LEVEL_GENDER,
+    "top_songs_per_location": TOP_SONGS_PER_LOCATION,
+    "top_artists": TOP_ARTISTS,
 }

@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators import quality, reports, star, writers
+from starload.operators import audits, listeners, quality, reports, star, writers
+from starload.operators import trips as trip_ops
 from starload.plans import jobs
 from starload.sources.raw import LogSource, SongSource, read_stations, read_trips
+from starload.sources import validation
 from starload.sources.staging import stage_events, stage_songs
 from starload.workspace import fresh_dir, table_path
 
@@ -279,3 +281,172 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stations(spark, f"{tables_dir.rstrip('/')}/stations.parquet")
+
+
+def location_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_ops.location_traffic(trips(spark, tables_dir), stations(spark, tables_dir))
+
+
+def popular_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_ops.popular_routes(trips(spark, tables_dir))
+
+
+def station_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_ops.station_daily_balance(trips(spark, tables_dir))
+
+
+def trip_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_ops.trip_duration_stats(trips(spark, tables_dir))
+
+
+def station_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_ops.station_name_changes(trips(spark, tables_dir))
+
+
+def trips_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all trip records into an empty trips table keyed by trip id, then load them again:
+    the second load inserts nothing."""
+    target = fresh_dir(spark, "trips")
+    path = table_path(target, "trips")
+    records = trips(spark, tables_dir)
+    trip_ops.dedup_trips(records).write.mode("errorifexists").parquet(path)
+    stored = spark.read.schema(records.schema).parquet(path)
+    merged = trip_ops.merge_trips(stored, records)
+    merged.write.mode("overwrite").parquet(path + "_next")
+    return spark.read.schema(records.schema).parquet(path + "_next")
+
+
+# ---- audits ----------------------------------------------------------------------------------------
+
+def log_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.log_file_manifest(raw_log(spark, tables_dir))
+
+
+def type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.type_violations(raw_log(spark, tables_dir))
+
+
+def truncated_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.truncated_values({
+        "log_events": (raw_log(spark, tables_dir), ["artist", "auth", "firstname", "gender", "lastname", "level",
+                                                   "location", "method", "page", "song", "useragent"]),
+        "song_files": (raw_songs(spark, tables_dir), ["artist_id", "artist_name", "artist_location", "song_id",
+                                                     "title"]),
+    })
+
+
+def late_lines_by_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.late_lines_by_lag(raw_log(spark, tables_dir))
+
+
+def duplicate_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.duplicate_lines_per_file(raw_log(spark, tables_dir))
+
+
+def catalogue_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.catalogue_duplicates(raw_songs(spark, tables_dir))
+
+
+def artist_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.artist_variants(dim_artists(spark, tables_dir))
+
+
+def title_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.title_collisions(staged_songs(spark, tables_dir))
+
+
+def unmatched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.unmatched_plays(staged_events(spark, tables_dir), staged_songs(spark, tables_dir))
+
+
+def songplay_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.songplay_key_collisions(refreshed_songplays(spark, tables_dir))
+
+
+def fact_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.fact_partition_counts(daily_songplays(spark, tables_dir))
+
+
+# ---- listeners -------------------------------------------------------------------------------------
+
+def level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.level_changes(staged_events(spark, tables_dir))
+
+
+def cancellation_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.cancellation_users(staged_events(spark, tables_dir))
+
+
+def users_level_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the log into a stored level history: all days before the last at once, then the last day,
+    then the last day again (a no-op)."""
+    target = fresh_dir(spark, "level-history")
+    lines_path, hist_path = table_path(target, "level_lines"), table_path(target, "users_level_history")
+    src = log_source(tables_dir)
+    first = [FIRST_DAY + dt.timedelta(days=i) for i in range((LAST_DAY - FIRST_DAY).days)]
+    empty = spark.createDataFrame([], "userid int, ts bigint, sessionid int, iteminsession int, level string")
+    batches = [first, [LAST_DAY], [LAST_DAY]]
+    current = empty
+    for i, days in enumerate(batches):
+        merged = listeners.merge_level_lines(current, stage_events(src.read_days(spark, days)))
+        out = f"{lines_path}/v{i}"
+        merged.write.mode("errorifexists").parquet(out)
+        current = spark.read.parquet(out)
+        listeners.history_from_level_lines(current).write.mode("overwrite").parquet(hist_path)
+    return spark.read.parquet(hist_path).select("userid", "level", "valid_from", "valid_to", "is_current")
+
+
+def users_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each file's listeners into a users table keyed by userid: all days before the last at
+    once, then the last day, then the last day again (a no-op)."""
+    target = fresh_dir(spark, "users-upsert")
+    src = log_source(tables_dir)
+    first = [FIRST_DAY + dt.timedelta(days=i) for i in range((LAST_DAY - FIRST_DAY).days)]
+    current = None
+    for i, days in enumerate([first, [LAST_DAY], [LAST_DAY]]):
+        plays = star.song_plays(stage_events(src.read_days(spark, days)))
+        merged = listeners.latest_user_rows(plays) if current is None else listeners.merge_users(current, plays)
+        out = table_path(target, f"users_v{i}")
+        merged.write.mode("errorifexists").parquet(out)
+        current = spark.read.parquet(out)
+    return current.select("userid", *listeners.USER_COLUMNS)
+
+
+def page_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.page_funnel(staged_events(spark, tables_dir))
+
+
+def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.retention_cohorts(staged_events(spark, tables_dir))
+
+
+def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.daily_active_users(staged_events(spark, tables_dir))
+
+
+def user_listening_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.user_listening_summary(staged_events(spark, tables_dir))
+
+
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.session_summary(staged_events(spark, tables_dir))
+
+
+def user_running_listening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.user_running_listening(staged_events(spark, tables_dir))
+
+
+def plays_by_hour_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.plays_by_hour_weekday(refreshed_songplays(spark, tables_dir))
+
+
+def plays_rollup_level_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.plays_rollup_level_gender(staged_events(spark, tables_dir))
+
+
+def top_songs_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.top_songs_per_location(refreshed_songplays(spark, tables_dir))
+
+
+def top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.top_artists(refreshed_songplays(spark, tables_dir), dim_artists(spark, tables_dir))
