@@ -368,6 +368,10 @@ TOP_ARTISTS = STAR + """ SELECT CAST(row_number() OVER (ORDER BY plays DESC, t.a
   WHERE artistid IS NOT NULL GROUP BY artistid ORDER BY plays DESC, artistid LIMIT 20) t
 LEFT JOIN (SELECT artistid, min(name) AS name FROM artists GROUP BY artistid) n ON n.artistid = t.artistid"""
 
+CO_LISTENED_PAIRS = STAR + """, sp AS (SELECT DISTINCT sessionid, songid FROM songplays WHERE songid IS NOT NULL)
+SELECT a.songid AS song_a, b.songid AS song_b, count(*) AS sessions
+FROM sp a JOIN sp b ON a.sessionid = b.sessionid AND a.songid < b.songid GROUP BY ALL HAVING count(*) >= 5"""
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 BY_QUERY: dict[str, str] = {
     "stage_log_events": STAGE_LOG_EVENTS,
@@ -429,4 +433,5 @@ BY_QUERY: dict[str, str] = {
     "plays_rollup_level_gender": PLAYS_ROLLUP_LEVEL_GENDER,
     "top_songs_per_location": TOP_SONGS_PER_LOCATION,
     "top_artists": TOP_ARTISTS,
+    "co_listened_pairs": CO_LISTENED_PAIRS,
 }

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators import audits, listeners, quality, reports, star, writers
+from starload.operators import approx, audits, graph, listeners, models, quality, reports, star, writers
 from starload.operators import trips as trip_ops
 from starload.plans import jobs
 from starload.sources.raw import LogSource, SongSource, read_stations, read_trips
@@ -450,3 +450,41 @@ def top_songs_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listeners.top_artists(refreshed_songplays(spark, tables_dir), dim_artists(spark, tables_dir))
+
+
+# ---- approximate, sampled, graph and learned -------------------------------------------------------
+
+def approx_daily_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_listeners(raw_log(spark, tables_dir))
+
+
+def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_length_quantiles(raw_log(spark, tables_dir))
+
+
+def approx_heavy_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.heavy_titles(raw_log(spark, tables_dir))
+
+
+def sample_plays_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sample_plays_per_file(raw_log(spark, tables_dir))
+
+
+def co_listened_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.co_listened_pairs(refreshed_songplays(spark, tables_dir))
+
+
+def artist_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.artist_rank(refreshed_songplays(spark, tables_dir))
+
+
+def artist_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.artist_components(refreshed_songplays(spark, tables_dir))
+
+
+def churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.churn_scores(staged_events(spark, tables_dir))
+
+
+def song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.song_recommendations(refreshed_songplays(spark, tables_dir), dim_songs(spark, tables_dir))
