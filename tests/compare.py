@@ -50,8 +50,33 @@ def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str, columns: lis
     want = rows_of(res.fetchall())
     got = rows_of([tuple(r) for r in got_rows])
     assert spark_df.columns == want_cols, (spark_df.columns, want_cols)
+    if got != want and _close(list(got.elements()), list(want.elements())):
+        return
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
         raise AssertionError(f"rows differ: {sum((got - want).values())} unexpected, "
                              f"{sum((want - got).values())} missing\nunexpected: {extra}\nmissing: {missing}")
+
+
+def _coarse(row):
+    return tuple(("n", round(v[1], 2)) if isinstance(v, tuple) and v and v[0] == "n" and isinstance(v[1], float)
+                 else v for v in row)
+
+
+def _close(got: list, want: list) -> bool:
+    """Equal up to floating-point rounding: same rows once sorted, doubles within 1e-9 relative."""
+    if len(got) != len(want):
+        return False
+    for a, b in zip(sorted(got, key=_sort_key), sorted(want, key=_sort_key)):
+        for x, y in zip(a, b):
+            if isinstance(x, tuple) and isinstance(y, tuple) and x[:1] == y[:1] == ("n",):
+                if not math.isclose(float(x[1]), float(y[1]), rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif x != y:
+                return False
+    return True
+
+
+def _sort_key(row) -> str:
+    return repr(_coarse(row))
