@@ -65,13 +65,13 @@ def _coarse(row):
 
 
 def _close(got: list, want: list) -> bool:
-    """Equal up to floating-point rounding: same rows once sorted, doubles within 1e-9 relative."""
+    """Equal up to floating-point rounding: same rows once sorted, doubles within 1e-7 relative (values are kept to 9 digits)."""
     if len(got) != len(want):
         return False
     for a, b in zip(sorted(got, key=_sort_key), sorted(want, key=_sort_key)):
         for x, y in zip(a, b):
             if isinstance(x, tuple) and isinstance(y, tuple) and x[:1] == y[:1] == ("n",):
-                if not math.isclose(float(x[1]), float(y[1]), rel_tol=1e-9, abs_tol=1e-9):
+                if not math.isclose(float(x[1]), float(y[1]), rel_tol=1e-7, abs_tol=1e-9):
                     return False
             elif x != y:
                 return False
