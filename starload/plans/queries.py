@@ -50,19 +50,25 @@ def staged_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_songs(raw_songs(spark, tables_dir))
 
 
+def staged_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged song-play lines only. The page filter is applied to the raw column so that it reaches the
+    Parquet scan; staging never changes a page name as short as the play page."""
+    return stage_events(raw_log(spark, tables_dir).where(F.col("page") == star.PLAY_PAGE))
+
+
 def refreshed_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The songplays rows a full refresh writes (plays de-duplicated across files)."""
-    return star.songplays(staged_events(spark, tables_dir), staged_songs(spark, tables_dir), across_files=True)
+    return star.songplays(staged_plays(spark, tables_dir), staged_songs(spark, tables_dir), across_files=True)
 
 
 def daily_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The songplays rows daily runs leave: every file's plays de-duplicated within that file."""
-    return star.songplays(staged_events(spark, tables_dir), staged_songs(spark, tables_dir))
+    return star.songplays(staged_plays(spark, tables_dir), staged_songs(spark, tables_dir))
 
 
 def refreshed_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The five star tables of a full refresh, composed in memory."""
-    ev = staged_events(spark, tables_dir)
+    ev = staged_plays(spark, tables_dir)
     so = staged_songs(spark, tables_dir)
     fact = star.songplays(ev, so, across_files=True)
     return {
@@ -111,7 +117,7 @@ def fact_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.users(staged_events(spark, tables_dir))
+    return star.users(staged_plays(spark, tables_dir))
 
 
 def dim_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
