@@ -19,3 +19,29 @@ def con_small(sf_small):
 def test_query_matches_sql(spark, sf_small, con_small, name):
     df = getattr(queries, name)(spark, sf_small)
     assert_same(df, con_small, checking_sql.BY_QUERY[name])
+
+
+# Queries that must also hold on the tables with NULLs, repeated rows and repeated keys (the fact build
+# itself fails there by design: some plays have no listener id).
+ODD_SAFE = ["stage_song_catalogue", "dim_users", "dim_songs", "dim_artists", "log_file_manifest",
+            "type_violations", "truncated_values", "late_lines_by_lag", "duplicate_lines_per_file",
+            "catalogue_duplicates", "artist_variants", "title_collisions", "location_traffic", "popular_routes",
+            "station_daily_balance", "trip_duration_stats", "station_name_changes", "trips_dedup",
+            "daily_active_users", "page_funnel", "session_summary", "plays_rollup_level_gender", "level_changes",
+            "cancellation_users"]
+
+
+@pytest.fixture(scope="module")
+def con_odd(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", ODD_SAFE)
+def test_query_matches_sql_on_odd_rows(spark, odd_dir, con_odd, name):
+    df = getattr(queries, name)(spark, odd_dir)
+    assert_same(df, con_odd, checking_sql.BY_QUERY[name])
+
+
+def test_fact_fails_on_play_without_listener(spark, odd_dir):
+    with pytest.raises(Exception, match="userid"):
+        queries.fact_songplays(spark, odd_dir).collect()
