@@ -78,13 +78,13 @@ NOTICES = [
     (90, r"(?:subject to|governed by|covered by|in accordance with) (?:the )?(?:terms of )?(?:the )?NAME"),
     (85, r"(?:see|read|copy of) the NAME licen[cs]e"),
     (80, r"licen[cs]e(?: is|:)? (?:the )?NAME"),
-    (70, r"NAME (?:public )?licen[cs]e"),
+    (70, r"NAME (?:public )?licen[cs]e(?: (?:version|v) ?\d(?: \d)?)?"),
 ]
 #: Notices that stand for themselves: label, keyword, priority, pattern.
 OTHERS = [
-    ("apache-2.0", "apache", 75, r"apache(?: software)? license(?: version| v) ?2(?: 0)?"),
-    ("gpl-2.0", "general", 75, r"(?:gnu )?general public license(?: version| v) ?2(?: 0)?"),
-    ("gpl-3.0", "general", 75, r"(?:gnu )?general public license(?: version| v) ?3(?: 0)?"),
+    ("apache-2.0", "apache", 70, r"apache(?: software)? license(?: version| v) ?2(?: 0)?"),
+    ("gpl-2.0", "general", 70, r"(?:gnu )?general public license(?: version| v) ?2(?: 0)?"),
+    ("gpl-3.0", "general", 70, r"(?:gnu )?general public license(?: version| v) ?3(?: 0)?"),
     ("mit", "hereby", 98, r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", "permission", 98, r"permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution", 98, r"redistribution and use in source and binary forms with or without modification"),
@@ -105,9 +105,9 @@ class Rule:
     pattern: re.Pattern
 
 
-RULES = [Rule(label, key, priority, re.compile(rf"\b{notice.replace('NAME', f'(?:{name})')}\b"))
-         for priority, notice in NOTICES for label, key, name in NAMES]
-RULES += [Rule(label, key, priority, re.compile(rf"\b{pattern}\b")) for label, key, priority, pattern in OTHERS]
+RULES = [Rule(label, key, priority, re.compile(rf"\b{pattern}\b")) for label, key, priority, pattern in OTHERS]
+RULES += [Rule(label, key, priority, re.compile(rf"\b{notice.replace('NAME', f'(?:{name})')}\b"))
+          for priority, notice in NOTICES for label, key, name in NAMES]
 RULES.sort(key=lambda r: -r.priority)
 
 _DETECTION = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64()), ("priority", pa.int64())])
