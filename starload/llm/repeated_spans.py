@@ -88,74 +88,86 @@ def key_runs(block: TextBlock, span: int) -> tuple[np.ndarray, ...]:
     return text[at], begins[at] - block.ptr[text[at]], ends[last] - begins[at], key[at], last > at
 
 
-def _sort_suffixes(letters: np.ndarray, step: np.ndarray) -> np.ndarray:
-    """All suffixes of a shard in order. ``step`` is the next suffix, or -1 for those without a letter."""
-    ends = step < 0
-    rank = np.empty(len(letters), np.int64)
-    rank[ends] = np.arange(ends.sum())
-    _, code = np.unique(letters[~ends], return_inverse=True)
-    rank[~ends] = ends.sum() + code
-    while True:
-        order = np.argsort((rank << 32) | np.where(step < 0, 0, rank[step]))
-        a, b = rank[order], np.where(step[order] < 0, 0, rank[step[order]])
-        fresh = np.ones(len(order), np.int64)
-        fresh[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-        if fresh.all():
-            return order
-        rank[order] = np.cumsum(fresh) - 1
-        step = np.where(step < 0, -1, step[step])
+def _stable_order(values: np.ndarray) -> np.ndarray:
+    """Stable argsort of non-negative integers by 16-bit digits, which numpy sorts by counting."""
+    order, shift, top = None, 0, int(values.max(initial=0))
+    while order is None or top >> shift:
+        digit = (values >> shift).astype(np.uint16)
+        order = np.argsort(digit, kind="stable") if order is None else order[np.argsort(digit[order], kind="stable")]
+        shift += 16
+    return order
+
 
+class Suffixes:
+    """All suffixes of some texts: text, start, bytes left, and the code of the letter at their start.
 
-class Shard:
-    """Sorted suffixes of some texts and their transform: the letter that stands before each suffix."""
+    A text of n bytes has n + 1 suffixes; the last ones are too short for a letter and have the code 0.
+    """
 
     def __init__(self, data: np.ndarray, ptr: np.ndarray, width: int):
-        # a text of n bytes has n + 1 suffixes, the last ones too short for a letter
-        own = np.repeat(np.arange(len(ptr) - 1), np.diff(ptr) + 1)
-        at = np.arange(len(own)) - own  # the suffix's place in data
-        left = ptr[own + 1] - at
-        hashes = _rolling(data, width) if len(data) >= width else np.empty(0, np.uint64)
-        has = left >= width
-        letters = np.zeros(len(own), np.uint64)
-        letters[has] = hashes[at[has]]
-        order = _sort_suffixes(letters, np.where(has, np.arange(len(own)) + width, -1))
-        before = order - width
-        self.preceded = (at[order] - ptr[own[order]]) >= width
-        self.transform = letters[np.where(self.preceded, before, 0)]
-        self.ends = int((~has).sum())
-        self.text, self.start, self.left = own[order], (at - ptr[own])[order], left[order]
-
-
-def merge_transforms(shards: list[Shard], rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Interleave the shards' suffixes in the order of their first ``rounds`` letters.
-
-    Returns the shard of each suffix, its place in the shard's order, and the number of its block; suffixes
-    in one block agree in all those letters.
+        self.width, self.ptr = width, ptr + np.arange(len(ptr))
+        self.text = owners(self.ptr)
+        at = np.arange(len(self.text)) - self.text  # the suffix's place in data
+        self.start, self.left = at - ptr[self.text], ptr[self.text + 1] - at
+        has = self.left >= width
+        self.letter = np.zeros(len(self.text), np.int64)
+        if has.any():
+            self.letter[has] = 1 + np.unique(_rolling(data, width)[at[has]], return_inverse=True)[1]
+
+    def sort(self, first: int, last: int) -> np.ndarray:
+        """The suffixes of texts ``first`` to ``last`` in order. Equal ones keep the order of their texts."""
+        lo, hi = self.ptr[first], self.ptr[last]
+        rank, ends = self.letter[lo:hi].copy(), self.letter[lo:hi] == 0
+        rank[~ends] += ends.sum()
+        rank[ends] = np.arange(1, ends.sum() + 1)
+        step = np.where(ends, -1, np.arange(hi - lo) + self.width)
+        while True:
+            bits = int(rank.max()).bit_length()
+            key, at = rank, step
+            for _ in range(63 // bits - 1):  # as many letters as one key can hold
+                key = (key << bits) | np.where(at < 0, 0, rank[at])
+                at = np.where(at < 0, -1, step[at])
+            order = np.argsort(key)
+            key = key[order]
+            fresh = np.ones(len(order), np.int64)
+            fresh[1:] = key[1:] != key[:-1]
+            if fresh.all():
+                return order + lo
+            rank = np.empty_like(rank)
+            rank[order], step = np.cumsum(fresh), at
+
+
+def merge_transforms(suffixes: Suffixes, shards: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave the sorted suffixes of all shards in the order of their first ``rounds`` letters.
+
+    A shard's transform is the letter before each of its sorted suffixes. Returns the suffixes in their
+    common order and the number of each one's block; those in one block agree in all the letters.
     """
-    lengths = np.array([len(s.transform) for s in shards])
-    base = np.cumsum(lengths) - lengths
-    letters, preceded = (np.concatenate([getattr(s, k) for s in shards]) for k in ("transform", "preceded"))
-    ends = np.repeat(np.arange(len(shards)), [s.ends for s in shards]).astype(np.int32)
-    source, block = np.repeat(np.arange(len(shards)), lengths).astype(np.int32), np.zeros(lengths.sum(), np.int32)
+    sorted_ = np.concatenate(shards)
+    preceded = suffixes.start[sorted_] >= suffixes.width
+    transform = np.where(preceded, suffixes.letter[sorted_ - np.where(preceded, suffixes.width, 0)], 0).astype(np.int32)
+    lengths = [len(s) for s in shards]
+    ends = np.repeat(np.arange(len(shards)), [int((suffixes.letter[s] == 0).sum()) for s in shards]).astype(np.int32)
+    source, block = np.repeat(np.arange(len(shards), dtype=np.int32), lengths), np.zeros(len(sorted_), np.int32)
 
     def places(source: np.ndarray) -> np.ndarray:
         """Each shard's suffixes keep their order, so the k-th mention of a shard is its k-th suffix."""
-        out = np.empty(len(source), np.int64)
-        out[np.argsort(source, kind="stable")] = np.arange(len(source))
+        out = np.empty(len(source), np.int32)
+        out[_stable_order(source)] = np.arange(len(source), dtype=np.int32)
         return out
 
     for _ in range(rounds):
-        at = places(source)
-        live = np.flatnonzero(preceded[at])
-        letter = letters[at[live]]
-        order = np.argsort(letter, kind="stable")
+        letter = transform[places(source)]
+        live = np.flatnonzero(letter)  # a suffix that nothing stands before has no letter to go by
+        letter = letter[live]
+        order = _stable_order(letter)
         letter, live = letter[order], live[order]
         old = block[live]
         split = np.ones(len(live), np.int32)
         split[1:] = (letter[1:] != letter[:-1]) | (old[1:] != old[:-1])
         source = np.concatenate([ends, source[live]])
         block = np.concatenate([np.zeros(len(ends), np.int32), np.cumsum(split, dtype=np.int32)])
-    return source, places(source) - base[source], block
+    return sorted_[places(source)], block
 
 
 def _intervals(text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -182,12 +194,10 @@ def _merged_repeats(span: int, width: int):
             data = np.frombuffer(b"".join(rows["run"]), np.uint8)
             ptr = np.concatenate([[0], np.cumsum(sizes)])
             cuts = np.unique(np.append(np.searchsorted(ptr, np.arange(0, ptr[-1], SHARD_BYTES)), len(sizes)))
-            shards = [Shard(data[ptr[a] : ptr[b]], ptr[a : b + 1] - ptr[a], width) for a, b in zip(cuts, cuts[1:])]
-            source, place, block = merge_transforms(shards, span // width)
-            where = place + np.cumsum([0] + [len(s.text) for s in shards])[source]
-            joined = lambda k: np.concatenate([getattr(s, k) for s in shards])[where]
-            whole = joined("left") >= span
-            text, start, block = (joined("text") + cuts[source])[whole], joined("start")[whole], block[whole]
+            suffixes = Suffixes(data, ptr, width)
+            order, block = merge_transforms(suffixes, [suffixes.sort(a, b) for a, b in zip(cuts, cuts[1:])], span // width)
+            whole = suffixes.left[order] >= span
+            text, start, block = suffixes.text[order[whole]], suffixes.start[order[whole]], block[whole]
             same = np.zeros(len(block) + 1, bool)
             same[1:-1] = block[1:] == block[:-1]
             again = np.flatnonzero(same[1:] | same[:-1])

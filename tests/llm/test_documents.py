@@ -93,14 +93,13 @@ def test_repeated_rows_are_repeats_of_the_first(repeated):
 def test_transforms_merge_into_the_sorted_suffixes():
     rng = np.random.default_rng(3)
     texts_ = [rng.integers(97, 99, n).astype(np.uint8) for n in (70, 3, 90, 41)]
-    shards = [repeated_spans.Shard(np.concatenate(t), np.cumsum([0] + [len(x) for x in t]), 2) for t in (texts_[:2], texts_[2:])]
-    source, place, block = repeated_spans.merge_transforms(shards, 3)
+    suffixes = repeated_spans.Suffixes(np.concatenate(texts_), np.cumsum([0] + [len(t) for t in texts_]), 2)
+    order, block = repeated_spans.merge_transforms(suffixes, [suffixes.sort(0, 2), suffixes.sort(2, 4)], 3)
     by_block: dict = {}
-    for s, p, b in zip(source, place, block):
-        shard = shards[s]
-        if shard.left[p] >= 6:
-            text = texts_[2 * s + shard.text[p]]
-            by_block.setdefault(b, set()).add(text[shard.start[p] : shard.start[p] + 6].tobytes())
+    for i, b in zip(order, block):
+        if suffixes.left[i] >= 6:
+            text, start = texts_[suffixes.text[i]], suffixes.start[i]
+            by_block.setdefault(b, set()).add(text[start : start + 6].tobytes())
     strings = {t[i : i + 6].tobytes() for t in texts_ for i in range(len(t) - 5)}
     assert all(len(x) == 1 for x in by_block.values()) and len(by_block) == len(strings)
 
