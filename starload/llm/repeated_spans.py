@@ -30,8 +30,8 @@ PIECE = 32
 _PLACE = np.uint64((1 << 28) - 1)
 #: Bytes of text that one merge works on, and of one of its shards.
 MERGE_BYTES, SHARD_BYTES = 3 << 19, 1 << 18
-#: Tables of up to so many rows are sent to all executors; larger ones are joined by a shuffle.
-BROADCAST_ROWS = 300_000
+#: Tables of up to so many numbers are sent to all executors; larger ones are joined by a shuffle.
+BROADCAST_NUMBERS = 1_000_000
 
 
 def _rolling(data: np.ndarray, width: int) -> np.ndarray:
@@ -213,8 +213,10 @@ def _merged_repeats(span: int, width: int):
     return run
 
 
-def _small_or_not(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def _small_or_not(df: DataFrame, lists: str | None = None) -> DataFrame:
+    """Mark a written table for broadcast if its rows and what their ``lists`` hold are few enough."""
+    numbers = df.agg(F.count("*") + F.coalesce(F.sum(2 * F.size(lists)), F.lit(0)) if lists else F.count("*")).first()[0]
+    return F.broadcast(df) if numbers <= BROADCAST_NUMBERS else df
 
 
 def remove_repeats(documents: DataFrame, span: int = 100) -> DataFrame:
@@ -289,7 +291,7 @@ def remove_repeats(documents: DataFrame, span: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(doc), pa.array(start), pa.array(n), pa.array(cut, pa.binary())],
                                              names=["part", "doc", "start", "n", "run"])
 
-    found = unlike.join(_small_or_not(wanted), "doc").mapInArrow(runs, "part bigint, doc bigint, start bigint, n bigint, run binary") \
+    found = unlike.join(_small_or_not(wanted, "starts"), "doc").mapInArrow(runs, "part bigint, doc bigint, start bigint, n bigint, run binary") \
         .groupBy("part").applyInPandas(_merged_repeats(span, width), "doc bigint, start bigint, n bigint")
     removed = found.groupBy("doc").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("n") + span - 1).alias("end"))).alias("cuts"))
     whole = copies.select("doc", F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.lit(2**62).alias("end"))).alias("cuts"))
@@ -314,5 +316,5 @@ def remove_repeats(documents: DataFrame, span: int = 100) -> DataFrame:
                  pa.array([hashlib.sha256(r).hexdigest() for r in rest]), pa.array(rest, pa.binary())],
                 names=["doc_id", "n_bytes", "spans", "sha256", "remaining"])
 
-    return texts.join(_small_or_not(removed), "doc", "left").select("doc_id", "text", "cuts").mapInArrow(
+    return texts.join(_small_or_not(removed, "cuts"), "doc", "left").select("doc_id", "text", "cuts").mapInArrow(
         cut_out, "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, sha256 string, remaining binary")
