@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = (2 << 20) - 1
 BLOCK_ROWS = 1 << 13
 
 _ALL = np.arange(256)
@@ -89,7 +89,7 @@ class TextBlock:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of byte ranges; equal bytes have equal hashes in every block."""
-        powers, inverse = _powers(max(22, int(len(self.data)).bit_length()))
+        powers, inverse = _powers(max(21, int(len(self.data)).bit_length()))
         if self._sums is None:
             self._sums = np.zeros(len(self.data) + 1, np.uint64)
             np.cumsum(_BYTE_CODES[self.data] * powers[: len(self.data)], out=self._sums[1:])

@@ -26,6 +26,8 @@ from starload.workspace import fresh_dir
 BATCH_SEQUENCES = 256
 #: Pieces that a worker remembers between blocks and tasks.
 REMEMBERED = 2_000_000
+#: The tokenizer's own results are much larger than their ids, so only so many are held.
+ENCODED_AT_ONCE = 4096
 
 _CODES = np.arange(256)
 _LETTER = ((_CODES | 32) >= 0x61) & ((_CODES | 32) <= 0x7A) & (_CODES < 0x80)
@@ -49,11 +51,12 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.keys, self.first = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self.count, self.ids = np.empty(0, np.int64), np.empty(0, self.dtype)
+        self.keys, self.first = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.count, self.ids = np.empty(0, np.int32), np.empty(0, self.dtype)
 
     def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lists = [e.ids for at in range(0, len(texts), ENCODED_AT_ONCE)
+                 for e in self.tokenizer.encode_batch_fast(texts[at : at + ENCODED_AT_ONCE], add_special_tokens=False)]
         count = np.fromiter(map(len, lists), np.int64, len(lists))
         return np.fromiter((i for x in lists for i in x), self.dtype, count.sum()), count
 
