@@ -69,7 +69,7 @@ def strict_int(col: str | Column, name: str) -> Column:
     """Text of decimal digits -> INT; NULL or '' -> NULL; anything else fails the job."""
     c = _c(col)
     as_int = c.try_cast("int")
-    ok = c.rlike("^[0-9]+$") & as_int.isNotNull()
+    ok = c.rlike(r"^[0-9]+\z") & as_int.isNotNull()
     return (
         F.when(c.isNull() | (c == ""), F.lit(None).cast("int"))
         .when(ok, as_int)

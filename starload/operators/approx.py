@@ -6,7 +6,7 @@ so each task keeps a fixed-size summary however many lines it reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.columns import epoch_ms_utc_date
@@ -46,7 +46,13 @@ def heavy_titles(raw_log: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def sample_plays_per_file(raw_log: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each play kept independently with probability ``fraction`` (Bernoulli sampling, seeded)."""
+    """Each play kept independently with probability ``fraction``.
+
+    The draw is a hash of the line, its number among equal lines and the seed, so the same input gives the
+    same sample however it is partitioned.
+    """
     plays = raw_log.where(F.col("page") == PLAY_PAGE).select(
         "source_file", "sessionid", "ts", "userid", "song", "artist", "length")
-    return plays.sample(withReplacement=False, fraction=fraction, seed=seed)
+    copy = F.row_number().over(Window.partitionBy(*plays.columns).orderBy(F.lit(0)))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *plays.columns), F.lit(1 << 30))
+    return plays.withColumn("_copy", copy).where(draw < int(fraction * (1 << 30))).drop("_copy")

@@ -54,6 +54,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     links = (edges.join(out, "src").select(F.col("src").alias("node"), "dst", (F.col("w") / F.col("out")).alias("share"))
              .repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK))
     n = out.count()
+    if not n:  # no edges, no nodes
+        return out.select(F.col("src").alias("node"), F.lit(0.0).alias("rank"))
     ranks = out.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank")).repartition(parts, "node")
     ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
     for i in range(max_iter):
@@ -68,6 +70,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         ranks = new
         if delta is not None and delta <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still move by {delta} after {max_iter} steps")
     links.unpersist()
     return ranks
 

@@ -47,11 +47,11 @@ def songplays(staged_events: DataFrame, staged_songs: DataFrame, across_files: b
     A play with NULL userid, sessionid or ts fails the job.
     """
     plays = distinct_lines(song_plays(staged_events), across_files)
+    for column in ("userid", "sessionid", "ts"):  # as filters, so that they also run where no one reads the columns
+        plays = plays.where(guard_not_null(column, column, "a play").isNotNull())
     plays = plays.select(
         "song", "artist", "length", "level", "location", "useragent", "ds",
-        guard_not_null("userid", "userid", "a play").alias("userid"),
-        guard_not_null("sessionid", "sessionid", "a play").alias("sessionid"),
-        epoch_ms_to_timestamp(guard_not_null("ts", "ts", "a play")).alias("start_time"),
+        "userid", "sessionid", epoch_ms_to_timestamp("ts").alias("start_time"),
     )
     cat = staged_songs.select(
         F.col("title").alias("_title"), F.col("artist_name").alias("_artist"),

@@ -14,12 +14,11 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.schemas import PARTITION_COLUMNS, STAR_TABLES, not_null_columns, string_widths
-from starload.workspace import table_path
+from starload.workspace import exists, table_path
 
 
 def conform(df: DataFrame, schema: T.StructType, columns: Sequence[str] | None = None, table: str = "") -> DataFrame:
@@ -80,10 +79,12 @@ def write_table(
     schema = schema if schema is not None else STAR_TABLES.get(name)
     if schema is not None:
         df = conform(df, schema, columns, name)
+    parts = PARTITION_COLUMNS.get(name)
+    if parts:
+        df = df.hint("rebalance", *parts)  # else every task writes a file for every day
     kept = _validated(df)
     try:
-        w = kept.write.mode("append" if append else "overwrite")
-        parts = PARTITION_COLUMNS.get(name)
+        w = kept.write.mode("append" if append else "overwrite").option("partitionOverwriteMode", "static")
         if parts:
             w = w.partitionBy(*parts)
         w.parquet(table_path(target, name))
@@ -186,11 +187,8 @@ def create_tables(spark: SparkSession, target: str) -> list[str]:
     made = []
     for name, schema in STAR_TABLES.items():
         path = table_path(target, name)
-        try:
-            spark.read.parquet(path).schema
+        if exists(spark, path):  # an empty partitioned table has a folder but no files
             continue
-        except AnalysisException:
-            pass
         empty = spark.createDataFrame([], _nullable(schema))
         w = empty.write.mode("errorifexists")
         parts = PARTITION_COLUMNS.get(name)

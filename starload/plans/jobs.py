@@ -64,7 +64,7 @@ class DailyResult:
 
 
 def export_folder(exports: str, ds: dt.date) -> str:
-    return f"{exports.rstrip('/')}/{ds.isoformat()}"
+    return f"{exports.rstrip('/')}/ds={ds.isoformat()}"
 
 
 def daily_run(
@@ -217,8 +217,8 @@ def passing_days(
 
 
 def write_daily_exports(report: DataFrame, exports: str) -> None:
-    """One pipe-delimited export folder per date (``ds=YYYY-MM-DD``), lines in rank order."""
+    """One pipe-delimited export folder per date (``ds=YYYY-MM-DD``), lines in rank order; other dates stay."""
     (report.select("ds", "rank", F.concat(F.coalesce(F.col("title"), F.lit("")), F.lit("|"),
                                           F.coalesce(F.col("total_duration").cast("string"), F.lit(""))).alias("value"))
      .repartition("ds").sortWithinPartitions("ds", "rank").drop("rank")
-     .write.mode("overwrite").partitionBy("ds").text(exports))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").text(exports))

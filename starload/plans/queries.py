@@ -177,9 +177,10 @@ def export_popularity(spark: SparkSession, tables_dir: str, ds: dt.date = RUN_DA
 
 
 def song_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship report: ten titles by total listened duration over the refreshed fact and songs."""
-    t = refreshed_tables(spark, tables_dir)
-    return reports.song_popularity(t["songplays"], t["songs"])
+    """Flagship report: ten titles by total listened duration, as the rebuilt table ``songpopularity``."""
+    t, target = refreshed_tables(spark, tables_dir), fresh_dir(spark, "song-popularity")
+    writers.replace_table_as(reports.song_popularity(t["songplays"], t["songs"]), target, "songpopularity")
+    return writers.read_table(spark, target, "songpopularity")
 
 
 def song_popularity_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def type_violations(raw_log: DataFrame) -> DataFrame:
     ``bad_sessionid`` and ``bad_ts`` count NULLs in columns that the fact table needs.
     """
     uid = F.col("userid")
-    digits = uid.rlike("^[0-9]{1,10}$")
+    digits = uid.rlike(r"^[0-9]{1,10}\z")
     fits = uid.try_cast("long") <= F.lit(INT_MAX)
     good = uid.isNull() | (uid == "") | (digits & fits)
     return raw_log.groupBy("source_file").agg(

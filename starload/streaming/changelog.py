@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starload.workspace import exists
+
 
 def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's rows to the change log in ``folder``."""
@@ -25,10 +27,9 @@ def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
 
 def read_changes(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(folder)
-    except Exception:  # no batch written yet
+    if not exists(spark, folder):  # no batch written yet
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(folder)
 
 
 def latest(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:

@@ -42,6 +42,7 @@ def test_query_matches_sql_on_odd_rows(spark, odd_dir, con_odd, name):
     assert_same(df, con_odd, checking_sql.BY_QUERY[name])
 
 
-def test_fact_fails_on_play_without_listener(spark, odd_dir):
-    with pytest.raises(Exception, match="userid"):
-        queries.fact_songplays(spark, odd_dir).collect()
+@pytest.mark.parametrize("name", ["fact_songplays", "song_popularity", "check_play_year", "co_listened_pairs"])
+def test_fact_fails_on_play_without_listener(spark, odd_dir, name):
+    with pytest.raises(Exception, match="NULL in NOT NULL column"):
+        getattr(queries, name)(spark, odd_dir).collect()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.columns import truncate_bytes
 from starload.operators import quality, reports, star, writers
-from starload.plans import jobs
+from starload.plans import jobs, queries
 from starload.schemas import RAW_LOG, RAW_SONGS
 from starload.sources.raw import DEFAULT_LOG_PATHS, LogSource, SongSource
 from starload.sources.staging import stage_events, stage_songs
@@ -183,3 +183,49 @@ def test_daily_run_gate_blocks_export(spark, scratch):
                             os.path.join(target, "exports"), dt.date(2018, 11, 1))
     assert not result.passed and result.export_folder is None
     assert not os.path.exists(os.path.join(target, "exports", "2018-11-01"))
+
+
+def test_a_day_in_several_files_keeps_all_its_rows(spark, sf_small, scratch):
+    """Half of each day's lines arrive later, in a second file."""
+    from starload.streaming import jobs as streaming
+
+    target, landing = f"{scratch}/wh", f"{scratch}/landing"
+    jobs.stage_catalogue(spark, queries.raw_songs(spark, sf_small), target)
+    raw = spark.read.parquet(f"{sf_small}/log_events.parquet")
+    for part in (0, 1):
+        raw.where(F.pmod(F.xxhash64("ts", "userid"), F.lit(2)) == part).coalesce(1).write.mode("append").parquet(landing)
+        got = streaming.ingest_new_files(spark, landing, target, f"{scratch}/checkpoint")
+    assert got.count() == queries.fact_songplays(spark, sf_small).count()
+
+
+def test_exports_of_other_dates_stay(spark, scratch):
+    for day in ("2018-11-01", "2018-11-02"):
+        jobs.write_daily_exports(spark.sql(f"select date'{day}' ds, 1 rank, 'title' title, 5 total_duration"), f"{scratch}/exports")
+    assert spark.read.text(f"{scratch}/exports").count() == 2
+
+
+def test_create_tables_twice_changes_nothing(spark, scratch):
+    from starload.operators import writers
+
+    assert writers.create_tables(spark, f"{scratch}/made") and not writers.create_tables(spark, f"{scratch}/made")
+
+
+def test_sample_does_not_depend_on_partitions(spark, sf_small):
+    from starload.operators import approx
+
+    raw = spark.read.parquet(f"{sf_small}/log_events.parquet")
+    first, again = (approx.sample_plays_per_file(df, 0.1).collect() for df in (raw, raw.repartition(7)))
+    assert first and sorted(first, key=str) == sorted(again, key=str)
+
+
+def test_rank_without_edges_is_empty(spark):
+    from starload.operators import graph
+
+    assert graph.pagerank(spark.createDataFrame([], "src string, dst string, w double")).count() == 0
+
+
+def test_an_id_ending_in_a_newline_is_bad(spark):
+    from starload.functions.columns import strict_int
+
+    with pytest.raises(Exception, match="cannot convert"):
+        spark.createDataFrame([("12\n",)], "id string").select(strict_int("id", "id")).collect()
