@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components
-from starload.llm.textblocks import NOT_BLANK, TextBlock, blocks, list_array, mix, ngrams, owners
+from starload.llm.textblocks import NOT_BLANK, TextBlock, blocks, list_array, mix, ngrams, owners, release_memory
 from starload.workspace import fresh_dir
 
 BANDS, ROWS = 32, 4
@@ -138,6 +138,9 @@ def _links_within(percent: int):
                 if label[i] != label[j]:  # one link is enough to join two classes
                     out.append((label[i], label[j]))
                     label[label == label[j]] = label[i]
+        if len(values) > BLOCK_SHINGLES // 8:
+            del owner, values, order
+            release_memory()
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
     return run

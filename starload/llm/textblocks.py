@@ -7,6 +7,7 @@ classes and character classes agree. A NULL text counts as an empty one.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = (2 << 20) - 1
+BLOCK_BYTES = (1 << 20) - 1
 BLOCK_ROWS = 1 << 13
 
 _ALL = np.arange(256)
@@ -48,6 +49,14 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: idle workers stay beside the executor for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 class TextBlock:
     """UTF-8 bytes ``data`` of consecutive texts; text i is ``data[ptr[i]:ptr[i + 1]]``."""
 
@@ -89,7 +98,7 @@ class TextBlock:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of byte ranges; equal bytes have equal hashes in every block."""
-        powers, inverse = _powers(max(21, int(len(self.data)).bit_length()))
+        powers, inverse = _powers(max(20, int(len(self.data)).bit_length()))
         if self._sums is None:
             self._sums = np.zeros(len(self.data) + 1, np.uint64)
             np.cumsum(_BYTE_CODES[self.data] * powers[: len(self.data)], out=self._sums[1:])
@@ -127,6 +136,7 @@ def blocks(
             part = batch.slice(at, end - at)
             yield part, TextBlock(part.column(column), lower)
             at = end
+    release_memory()
 
 
 def list_array(values: np.ndarray, ptr: np.ndarray) -> pa.ListArray:
