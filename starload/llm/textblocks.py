@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = (1 << 20) - 1
 BLOCK_ROWS = 1 << 13
+#: Spark's limit on the bytes of one Arrow batch; an executor and its workers hold several copies of each.
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _ALL = np.arange(256)
 #: Words are what stands between blanks (space, tab, newline, vertical tab, form feed, return).
@@ -49,6 +53,17 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 4 << 20) -> Iterator[None]:
+    """Jobs that start inside pass texts to Python in batches of about ``size`` bytes instead of 10,000 rows."""
+    before = spark.conf.get(BATCH_LIMIT)
+    spark.conf.set(BATCH_LIMIT, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_LIMIT, before)
+
+
 def release_memory() -> None:
     """Give freed memory back to the system: idle workers stay beside the executor for later tasks."""
     pa.default_memory_pool().release_unused()

@@ -8,6 +8,7 @@ its number and maps it without a copy. A second Arrow file beside it says where
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starload.llm import files
-from starload.llm.textblocks import TextBlock, blocks
+from starload.llm.textblocks import TextBlock, blocks, small_batches
 from starload.workspace import fresh_dir
 
 BATCH_SEQUENCES = 256
@@ -104,6 +105,7 @@ _encoders: dict[tuple[int, bool], Encoder] = {}  # a worker process serves many
 
 
 def _encoder(definition: str, by_piece: bool) -> Encoder:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; each thread keeps memory of its own
     key = hash(definition), by_piece
     if key not in _encoders:
         _encoders[key] = Encoder(definition, by_piece)
@@ -162,8 +164,9 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, folder:
         yield pa.RecordBatch.from_pylist([{"part": part, "path": path, "n_documents": len(count), "n_tokens": int(count.sum())}])
 
     manifest = fresh_dir(spark, "token-manifest")
-    documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text") \
-        .mapInArrow(run, "part bigint, path string, n_documents bigint, n_tokens bigint").write.parquet(manifest)
+    with small_batches(spark):
+        documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text") \
+            .mapInArrow(run, "part bigint, path string, n_documents bigint, n_tokens bigint").write.parquet(manifest)
     return spark.read.parquet(manifest)
 
 
