@@ -76,23 +76,26 @@ USER_COLUMNS = ["first_name", "last_name", "gender", "level"]
 def latest_user_rows(plays: DataFrame) -> DataFrame:
     """Per listener, the attributes of the latest play with its ordering key ``recency``: greatest ts,
     then ds, then iteminsession; remaining ties prefer the smallest level, then the smallest gender
-    (NULL first). A partial ``max_by`` per listener, so a heavy listener is reduced map-side."""
+    (NULL first). A partial ``max_by`` per listener, so a heavy listener is reduced map-side. Plays must be
+    distinct across files."""
     rows = plays.where(F.col("userid").isNotNull()).select(
         "userid", F.col("firstname").alias("first_name"), F.col("lastname").alias("last_name"), "gender", "level",
         F.struct("ts", "ds", "iteminsession", _smallest_first("level").alias("l"),
                  _smallest_first("gender").alias("g")).alias("recency"))
-    return _keep_latest(rows)
-
-
-def _keep_latest(rows: DataFrame) -> DataFrame:
     best = rows.groupBy("userid").agg(F.max_by(F.struct(*USER_COLUMNS, "recency"), F.col("recency")).alias("u"))
     return best.select("userid", *[f"u.{c}" for c in USER_COLUMNS], "u.recency")
 
 
-def merge_users(stored: DataFrame, day_plays: DataFrame) -> DataFrame:
-    """Upsert a day's listeners into a users table keyed by userid (with its ``recency`` column):
-    new listeners are inserted, known ones take the newer values. Merging a day twice is a no-op."""
-    return _keep_latest(stored.unionByName(latest_user_rows(day_plays)))
+def latest_lines(plays: DataFrame) -> DataFrame:
+    """Per listener, the distinct plays at the greatest ts, each with the earliest ds that carried it."""
+    last = plays.where(F.col("userid").isNotNull()).groupBy("userid").agg(F.max("ts").alias("ts"))
+    return distinct_lines(plays.join(last, ["userid", "ts"], "left_semi"), across_files=True)
+
+
+def merge_latest_lines(stored: DataFrame, day_plays: DataFrame) -> DataFrame:
+    """Bring the stored ``latest_lines`` up to date with a day's plays; ``latest_user_rows`` of them is the
+    users table. A line sent again keeps its first ds, so merging a day twice is a no-op."""
+    return latest_lines(stored.unionByName(day_plays))
 
 
 FUNNEL = ["Home", "NextSong", "Upgrade", "Submit Upgrade"]  # pages of the upgrade funnel, in order

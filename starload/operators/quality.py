@@ -108,12 +108,14 @@ def run_checks(tables: Mapping[str, DataFrame], rules: list[Rule] = DEFAULT_RULE
     return _union(parts)
 
 
-def sql_checks(spark: SparkSession, queries: Mapping[str, str]) -> DataFrame:
+def sql_checks(spark: SparkSession, queries: Mapping[str, str], tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Run SQL checks: observed is the first cell of the first row as text (NULL for no row);
-    a check passes only when a row exists and that cell equals 0."""
+    a check passes only when a row exists and that cell equals 0.
+
+    The queries may name ``tables``; the session's own views of these names are put back afterwards.
+    """
     parts = []
-    for name, query in queries.items():
-        res = spark.sql(query)
+    for name, res in _planned(spark, queries, tables or {}).items():
         first = res.columns[0]
         parts.append(res.limit(1).agg(
             F.first(F.col(first).cast("string"), ignorenulls=False).alias("observed"),
@@ -125,6 +127,20 @@ def sql_checks(spark: SparkSession, queries: Mapping[str, str]) -> DataFrame:
     return _union(parts)
 
 
+def _planned(spark: SparkSession, queries: Mapping[str, str], tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The queries as DataFrames; planning binds the names in them, so the views can go at once."""
+    earlier = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name in tables}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        return {name: spark.sql(query) for name, query in queries.items()}
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+        for name, df in earlier.items():
+            df.createOrReplaceTempView(name)
+
+
 def enforce(report: DataFrame) -> list:
     """Collect the (small) report and raise ``QualityError`` naming every failed check."""
     rows = report.collect()

@@ -18,13 +18,20 @@ from starload.functions.columns import calendar_parts
 from starload.operators import quality, reports, star, writers
 from starload.sources.raw import LogSource, SongSource
 from starload.sources.staging import stage_events, stage_songs
+from starload.sources.validation import enforce_types, type_violations
 from starload.workspace import table_path
 
 STAR = ["songplays", "users", "songs", "artists", "time"]
 
 
-def stage_log(spark: SparkSession, raw: DataFrame, target: str, append: bool = False) -> DataFrame:
-    """Stage raw log lines into ``staging_events`` (replacing it, or appending) and return the table."""
+def stage_log(spark: SparkSession, raw: DataFrame, target: str, append: bool = False, strict: bool = False) -> DataFrame:
+    """Stage raw log lines into ``staging_events`` (replacing it, or appending) and return the table.
+
+    With ``strict``, lines without a session or time, which the fact table needs, fail the load too, and the
+    error names every file that has bad values.
+    """
+    if strict:
+        enforce_types(type_violations(raw))
     writers.write_table(stage_events(raw), target, "staging_events", append=append)
     return writers.read_table(spark, target, "staging_events")
 
@@ -35,6 +42,17 @@ def stage_catalogue(spark: SparkSession, raw: DataFrame, target: str) -> DataFra
     return writers.read_table(spark, target, "staging_songs")
 
 
+def gate(spark: SparkSession, report: DataFrame, target: str, name: str = "quality_report") -> DataFrame:
+    """Store a report of checks as a table, then fail with ``QualityError`` naming every failed check.
+
+    What must not run on bad tables comes after this call. Returns the stored report when all checks pass.
+    """
+    writers.replace_table_as(report, target, name)
+    stored = writers.read_table(spark, target, name)
+    quality.enforce(stored)
+    return stored
+
+
 def star_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     return {name: writers.read_table(spark, target, name) for name in STAR}
 
@@ -44,7 +62,7 @@ def full_refresh(spark: SparkSession, logs: LogSource, catalogue: SongSource, ta
 
     Plays repeated across files count once and keep the earliest file date.
     """
-    events = stage_log(spark, logs.read(spark), target)
+    events = stage_log(spark, logs.read(spark), target, strict=True)
     songs_raw = stage_catalogue(spark, catalogue.read(spark), target)
     writers.write_table(star.songplays(events, songs_raw, across_files=True), target, "songplays")
     writers.write_table(star.users(events), target, "users")
@@ -82,7 +100,7 @@ def daily_run(
     Re-running a day gives the same tables and export. A failed check raises nothing here: it is
     recorded in the result and blocks the report and the export.
     """
-    events = stage_log(spark, logs.read_day(spark, ds), target)
+    events = stage_log(spark, logs.read_day(spark, ds), target, strict=True)
     songs_raw = stage_catalogue(spark, catalogue.read(spark), target)
     writers.replace_partition(star.songplays(events, songs_raw), target, "songplays", ds)
     writers.write_table(star.users(events), target, "users")
@@ -130,7 +148,7 @@ def backfill(
     Per-day checks are running sums of per-day counts. The catalogue is taken as fixed over the range.
     """
     days = _days(start, end)
-    events = stage_log(spark, logs.read_days(spark, days), target)
+    events = stage_log(spark, logs.read_days(spark, days), target, strict=True)
     songs_raw = stage_catalogue(spark, catalogue.read(spark), target)
     writers.replace_partitions(star.songplays(events, songs_raw), target, "songplays")
     writers.write_table(star.songs(songs_raw), target, "songs")

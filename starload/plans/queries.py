@@ -274,10 +274,8 @@ CUSTOM_CHECKS = {
 
 
 def check_custom_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the SQL checks against the refreshed star tables registered under their names."""
-    for name, df in refreshed_tables(spark, tables_dir).items():
-        df.createOrReplaceTempView(name)
-    return quality.sql_checks(spark, CUSTOM_CHECKS)
+    """Run the SQL checks against the refreshed star tables under their names."""
+    return quality.sql_checks(spark, CUSTOM_CHECKS, refreshed_tables(spark, tables_dir))
 
 
 # ---- bike share ------------------------------------------------------------------------------------
@@ -363,7 +361,7 @@ def title_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.unmatched_plays(staged_events(spark, tables_dir), staged_songs(spark, tables_dir))
+    return audits.unmatched_plays(staged_plays(spark, tables_dir), staged_songs(spark, tables_dir))
 
 
 def songplay_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,18 +403,19 @@ def users_level_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def users_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each file's listeners into a users table keyed by userid: all days before the last at
-    once, then the last day, then the last day again (a no-op)."""
+    once, then the last day, then the last day again (a no-op). Between merges each listener's last lines are
+    stored."""
     target = fresh_dir(spark, "users-upsert")
     src = log_source(tables_dir)
     first = [FIRST_DAY + dt.timedelta(days=i) for i in range((LAST_DAY - FIRST_DAY).days)]
     current = None
     for i, days in enumerate([first, [LAST_DAY], [LAST_DAY]]):
-        plays = star.song_plays(stage_events(src.read_days(spark, days)))
-        merged = listeners.latest_user_rows(plays) if current is None else listeners.merge_users(current, plays)
-        out = table_path(target, f"users_v{i}")
+        plays = stage_events(star.song_plays(src.read_days(spark, days)))
+        merged = listeners.latest_lines(plays) if current is None else listeners.merge_latest_lines(current, plays)
+        out = table_path(target, f"latest_lines_v{i}")
         merged.write.mode("errorifexists").parquet(out)
         current = spark.read.parquet(out)
-    return current.select("userid", *listeners.USER_COLUMNS)
+    return listeners.latest_user_rows(current).select("userid", *listeners.USER_COLUMNS)
 
 
 def page_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -424,7 +423,7 @@ def page_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listeners.retention_cohorts(staged_events(spark, tables_dir))
+    return listeners.retention_cohorts(staged_plays(spark, tables_dir))
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,7 +431,7 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_listening_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listeners.user_listening_summary(staged_events(spark, tables_dir))
+    return listeners.user_listening_summary(staged_plays(spark, tables_dir))
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,7 +439,7 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_running_listening(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listeners.user_running_listening(staged_events(spark, tables_dir))
+    return listeners.user_running_listening(staged_plays(spark, tables_dir))
 
 
 def plays_by_hour_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,7 +447,7 @@ def plays_by_hour_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plays_rollup_level_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listeners.plays_rollup_level_gender(staged_events(spark, tables_dir))
+    return listeners.plays_rollup_level_gender(staged_plays(spark, tables_dir))
 
 
 def top_songs_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:

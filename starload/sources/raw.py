@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.functions.columns import file_date
 from starload.schemas import RAW_LOG, RAW_SONGS, RAW_TRIPS, STATIONS
 
 # File name of one day's log, relative to the log root.
@@ -69,7 +68,8 @@ class LogSource:
         if self.format == "json":
             root = self.path.rstrip("/")
             paths = [f"{root}/{f}" for f in files] if files is not None else [f"{root}/log_data"]
-            return read_json_lines(spark, paths, RAW_LOG, root, self.key_paths, self.extra_options)
+            options = {"recursiveFileLookup": "true", **self.extra_options}
+            return read_json_lines(spark, paths, RAW_LOG, root, self.key_paths, options)
         raise ValueError(f"unknown log format {self.format!r}")
 
     def read_day(self, spark: SparkSession, ds: dt.date) -> DataFrame:
@@ -110,33 +110,36 @@ class SongSource:
 
 def read_json_lines(
     spark: SparkSession,
-    paths: Sequence[str],
+    paths: Sequence[str] | str,
     schema: T.StructType,
     root: str,
     key_paths: Sequence[str] | None = None,
     options: dict | None = None,
+    stream: bool = False,
 ) -> DataFrame:
     """Read JSON objects, one per line, into ``schema``'s columns, with ``source_file`` relative to ``root``.
 
     Values are read as text and converted with the column's type, so quoted numbers load and an
     empty string becomes NULL; a malformed line fails the read (FAILFAST). With ``key_paths`` the nth
-    JSON path fills the nth data column; otherwise keys bind by name.
+    JSON path fills the nth data column; otherwise keys bind by name. With ``stream`` the rows come from files
+    as they arrive in one folder.
     """
     options = dict(options or {})
+    reader = spark.readStream if stream else spark.read
     data_fields = [f for f in schema.fields if f.name != "source_file"]
     bare_root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", root.rstrip("/")).lstrip("/")
     rel = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + re.escape(bare_root) + "/", "")
     if key_paths is None:
         raw = (
-            spark.read.schema(_as_text_schema(T.StructType(data_fields)))
+            reader.schema(_as_text_schema(T.StructType(data_fields)))
             .option("mode", "FAILFAST").option("primitivesAsString", "true").options(**options)
-            .json(list(paths))
+            .json(paths)
         )
         cols = [F.col(f.name) for f in data_fields]
     else:
         if len(key_paths) != len(data_fields):
             raise ValueError(f"{len(key_paths)} JSON paths for {len(data_fields)} columns")
-        raw = spark.read.options(**options).text(list(paths))
+        raw = reader.options(**options).text(paths)
         line = F.col("value")
         parsed = F.try_parse_json(line)
         bad = parsed.isNull() & (F.trim(line) != "")
@@ -165,11 +168,6 @@ def _from_text(c: Column, f: T.StructField) -> Column:
     )
 
 
-def list_log_files(df: DataFrame) -> DataFrame:
-    """Manifest of raw log files present in a raw-line DataFrame: source_file and its date."""
-    return df.select("source_file").distinct().select("source_file", file_date("source_file").alias("ds"))
-
-
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_TRIPS).parquet(path)
 

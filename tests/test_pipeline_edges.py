@@ -229,3 +229,50 @@ def test_an_id_ending_in_a_newline_is_bad(spark):
 
     with pytest.raises(Exception, match="cannot convert"):
         spark.createDataFrame([("12\n",)], "id string").select(strict_int("id", "id")).collect()
+
+
+def test_gate_stores_the_report_and_names_every_failed_check(spark, scratch):
+    empty = {"users": spark.createDataFrame([], "userid int, level string, gender string")}
+    reports_ = {"suite": quality.run_checks(empty), "rows": quality.has_rows(empty),
+                "sql": quality.sql_checks(spark, {"has_rows": "SELECT userid FROM users"}, empty)}
+    for name, report in reports_.items():
+        with pytest.raises(quality.QualityError, match="has_rows"):
+            jobs.gate(spark, report, scratch, name)
+        assert spark.read.parquet(f"{scratch}/{name}").where("not passed").count() == 1
+
+
+def test_sql_checks_leave_the_callers_views(spark):
+    spark.range(3).createOrReplaceTempView("users")
+    assert quality.sql_checks(spark, {"none": "SELECT count(*) FROM users"}, {"users": spark.range(0)}).first().passed
+    assert spark.table("users").count() == 3
+    spark.catalog.dropTempView("users")
+
+
+def test_strict_staging_names_the_file_with_bad_values(spark, scratch):
+    bad = [line(F4, 1541289600000, None, "1", "free", "Home", None, None, None)]
+    with pytest.raises(ValueError, match="2018-11-04"):
+        jobs.stage_log(spark, spark.createDataFrame(bad, RAW_LOG), scratch, strict=True)
+
+
+def test_a_line_sent_again_does_not_win_over_its_equal(spark):
+    """Two plays of one moment: the first file's line comes again in the second file and keeps its first date."""
+    from starload.operators import listeners
+
+    a = line(F1, 1541030400796, 7, "1", "free", "NextSong", "Alpha", "Ann", 199.6)
+    b = line(F4, 1541030400796, 7, "1", "paid", "NextSong", "Alpha", "Ann", 199.6)
+    days = [stage_events(spark.createDataFrame(rows, RAW_LOG)) for rows in ([a], [b, (F4, *a[1:])])]
+    lines = listeners.latest_lines(days[0])
+    for _ in range(2):
+        lines = listeners.merge_latest_lines(lines, days[1])
+        assert [r.level for r in listeners.latest_user_rows(lines).collect()] == ["paid"]
+
+
+@pytest.mark.parametrize("paths", [None, DEFAULT_LOG_PATHS])
+def test_malformed_json_keeps_the_staged_table(spark, raw, scratch, paths):
+    jobs.stage_log(spark, raw[0], f"{scratch}/tables")
+    os.makedirs(f"{scratch}/log_data/2018")
+    with open(f"{scratch}/log_data/2018/2018-11-01-events.json", "w") as f:  # deliberately broken
+        f.write('{"page": "Home"}\n{"page": \n')
+    with pytest.raises(Exception):
+        jobs.stage_log(spark, LogSource(scratch, format="json", key_paths=paths).read(spark), f"{scratch}/tables")
+    assert writers.read_table(spark, f"{scratch}/tables", "staging_events").count() == len(EVENTS)
