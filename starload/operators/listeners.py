@@ -53,9 +53,10 @@ def history_from_level_lines(lines: DataFrame) -> DataFrame:
     """Validity intervals from stored level lines (the same rule as ``level_history``)."""
     seq = with_previous(lines, ["userid"], SEQUENCE_ORDER, "level", hour_bucket("ts"), "prev_level")
     starts = seq.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level"))).select(
-        "userid", "level", F.col("ts").alias("valid_from"))
-    nxt = F.lead("valid_from").over(Window.partitionBy("userid").orderBy("valid_from"))
-    return starts.withColumn("valid_to", nxt).withColumn("is_current", F.col("valid_to").isNull())
+        *["userid", *SEQUENCE_ORDER], F.col("ts").alias("valid_from"))
+    nxt = F.lead("valid_from").over(Window.partitionBy("userid").orderBy(*SEQUENCE_ORDER))
+    return starts.withColumn("valid_to", nxt).select("userid", "level", "valid_from", "valid_to",
+                                                     F.col("valid_to").isNull().alias("is_current"))
 
 
 def _smallest_first(col: str) -> Column:
