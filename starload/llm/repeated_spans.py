@@ -2,7 +2,9 @@
 
 Every start of a ``span``-byte string has a key: the smallest hash among the string's 32-byte pieces. Equal
 strings have equal keys, so runs of starts with one key can be judged apart from all others, and a key that
-occurs once needs no judging. Runs whose keys repeat are dealt by key to tasks. A task sorts the suffixes of
+occurs once needs no judging. Runs whose keys repeat are dealt by key to tasks. If the runs of one key are too
+many for a task, as those around a very common line, their starts are dealt by a digest of the whole string
+instead, which equal strings share and others do not. For all other keys, a task sorts the suffixes of
 small shards, takes each shard's transform, and merges them: it begins with the shards' suffixes side by side
 and refines that interleave letter by letter through the transforms, never comparing suffixes again. The
 places where refinement splits a block are the common prefixes, and what a whole span never splits is a
@@ -32,6 +34,8 @@ _PLACE = np.uint64((1 << 28) - 1)
 MERGE_BYTES, SHARD_BYTES = 3 << 19, 1 << 18
 #: Tables of up to so many numbers are sent to all executors; larger ones are joined by a shuffle.
 BROADCAST_NUMBERS = 1_000_000
+#: Bytes of a digest that stands for a whole string; runs of text are always longer.
+DIGEST = 16
 
 
 def _rolling(data: np.ndarray, width: int) -> np.ndarray:
@@ -180,6 +184,24 @@ def _intervals(text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndar
     return text[at], start[at], np.diff(np.append(at, len(text)))
 
 
+def _first_strings(block: TextBlock, doc: np.ndarray, start: np.ndarray, n: np.ndarray, at: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
+    """Runs as single strings: document, start, number of starts and digest. What is known to repeat comes last, without one.
+
+    The block's first mention of a string has its digest; the later ones repeat it whatever else there is.
+    """
+    own = np.repeat(np.arange(len(n)), n)
+    step = np.arange(len(own)) - np.repeat(np.cumsum(n) - n, n)
+    doc, start, at = doc[own], start[own] + step, at[own] + step
+    order = np.lexsort((start, doc))
+    doc, start, at = doc[order], start[order], at[order]
+    digest = np.stack([block.hashes(at, at + span), _rolling(block.data, span)[at]], axis=1)
+    first = np.zeros(len(at), bool)
+    first[np.unique(digest[:, 0], return_index=True)[1]] = True
+    later, begin, count = _intervals(doc[~first], start[~first])
+    return (np.concatenate([doc[first], later]), np.concatenate([start[first], begin]),
+            np.concatenate([np.ones(first.sum(), np.int64), count]), digest[first])
+
+
 def _merged_repeats(span: int, width: int):
     """Starts in one task's runs whose string also starts earlier; equal runs are judged once."""
 
@@ -188,7 +210,7 @@ def _merged_repeats(span: int, width: int):
         rows = rows[~rows["run"].isna()].sort_values(["doc", "start"], ignore_index=True)
         copies = rows.duplicated("run")
         out = [known[["doc", "start", "n"]], rows.loc[copies, ["doc", "start", "n"]]]
-        rows = rows[~copies]
+        rows = rows[~copies & (rows["run"].map(len) > DIGEST)]  # what has a digest is decided by now
         if len(rows):
             sizes = rows["run"].map(len).to_numpy()
             data = np.frombuffer(b"".join(rows["run"]), np.uint8)
@@ -252,25 +274,33 @@ def remove_repeats(documents: DataFrame, span: int = 100) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in blocks(batches):
-            text, start, _, key, again = key_runs(block, span)
-            _, at = np.unique(key, return_index=True)
+            text, start, n, key, again = key_runs(block, span)
+            _, at, of, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
             alone = np.zeros(len(key), bool)
             alone[at] = True
             doc = rows.column("doc").to_numpy()[text]
-            order = np.argsort(key)
-            same = np.zeros(len(key) + 1, bool)
-            same[1:-1] = key[order][1:] == key[order][:-1]
-            again[order] |= same[1:] | same[:-1]
-            # one row stands for the key; the block's other runs with it are known to repeat, whatever it meets
+            # one row stands for the key and tells the bytes of all the block's runs with it, 0 if nothing repeats yet;
+            # the other runs are known to repeat, whatever the key meets
+            size = np.where(alone, np.bincount(of, n + span - 1, len(at))[of], 1) * (again | (count[of] > 1))
             key = np.where(alone, key, mix(doc.astype(np.uint64) * np.uint64(PIECE) + mix(start.astype(np.uint64))))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key.view(np.int64), doc, start.astype(np.int32), again)],
-                                             names=["key", "doc", "start", "again"])
-
-    met = unlike.mapInArrow(keys, "key bigint, doc bigint, start int, again boolean") \
-        .withColumn("_n", F.count("*").over(Window.partitionBy("key"))).where("_n > 1 or again")
-    wanted = written(met.groupBy("doc").agg(F.sort_array(F.collect_list("start")).alias("starts")), "repeated-keys")
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key.view(np.int64), doc, start.astype(np.int32), size.astype(np.int32))],
+                                             names=["key", "doc", "start", "size"])
+
+    same = Window.partitionBy("key")
+    run_bytes = int(1.5 * span)
+    met = unlike.mapInArrow(keys, "key bigint, doc bigint, start int, size int") \
+        .withColumn("_n", F.count("*").over(same)).withColumn("_bytes", F.sum(F.greatest("size", F.lit(run_bytes))).over(same)) \
+        .where("_n > 1 or size > 0")
+    crowded = F.when(F.col("_bytes") > MERGE_BYTES, F.struct("key", "_bytes"))
+    wanted = written(met.groupBy("doc").agg(F.sort_array(F.collect_list("start")).alias("starts"), F.collect_set(crowded).alias("crowded")),
+                     "repeated-keys")
     n_runs = wanted.agg(F.sum(F.size("starts"))).first()[0] or 0
-    parts = int(1 + n_runs * 1.5 * span // MERGE_BYTES)
+    split = wanted.select(F.explode("crowded").alias("_c")).select("_c.*").distinct().toPandas()  # one row for MERGE_BYTES of runs at least
+    split_keys = np.sort(split["key"].to_numpy(np.int64).view(np.uint64))
+    parts = int(1 + (n_runs * run_bytes + split["_bytes"].sum() * DIGEST // 2) // MERGE_BYTES)
+    wanted = wanted.drop("crowded")
+
+    names = ["part", "doc", "start", "n", "run"]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in blocks(batches):
@@ -281,6 +311,14 @@ def remove_repeats(documents: DataFrame, span: int = 100) -> DataFrame:
             pick = np.isin(code(text, start), code(own, chosen.flatten().to_numpy().astype(np.int64)), assume_unique=True)
             text, start, n, key = text[pick], start[pick], n[pick], key[pick]
             doc, at = rows.column("doc").to_numpy()[text], block.ptr[text] + start
+            alike = np.isin(key, split_keys)
+            if alike.any():
+                *found, digest = _first_strings(block, doc[alike], start[alike], n[alike], at[alike], span)
+                part = np.concatenate([digest[:, 1], mix(found[0][len(digest) :].astype(np.uint64))]) % np.uint64(parts)
+                cut = pa.FixedSizeBinaryArray.from_buffers(pa.binary(DIGEST), len(digest), [None, pa.py_buffer(digest.tobytes())])
+                cut = pa.concat_arrays([cut.cast(pa.binary()), pa.nulls(len(part) - len(digest), pa.binary())])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part.astype(np.int64), *found)] + [cut], names=names)
+                text, start, n, key, doc, at = (x[~alike] for x in (text, start, n, key, doc, at))
             order = np.lexsort((start, doc))
             _, once = np.unique(block.hashes(at, at + n + span - 1)[order], return_index=True)
             new = np.zeros(len(order), bool)
@@ -289,7 +327,7 @@ def remove_repeats(documents: DataFrame, span: int = 100) -> DataFrame:
             data = block.data.tobytes()
             cut = [data[a:b] if f else None for a, b, f in zip(at.tolist(), (at + n + span - 1).tolist(), new.tolist())]
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(doc), pa.array(start), pa.array(n), pa.array(cut, pa.binary())],
-                                             names=["part", "doc", "start", "n", "run"])
+                                             names=names)
 
     found = unlike.join(_small_or_not(wanted, "starts"), "doc").mapInArrow(runs, "part bigint, doc bigint, start bigint, n bigint, run binary") \
         .groupBy("part").applyInPandas(_merged_repeats(span, width), "doc bigint, start bigint, n bigint")

@@ -90,6 +90,33 @@ def test_repeated_rows_are_repeats_of_the_first(repeated):
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
 
 
+def test_runs_around_a_common_line_are_spread(spark, monkeypatch):
+    """A line that is shorter than the span stands in every text between other neighbours; some whole passages repeat."""
+    rng = np.random.default_rng(8)
+    letters = lambda n: bytes(rng.integers(97, 123, n).astype(np.uint8)).decode()
+    line, passage = letters(80), letters(150)
+    rows = [(i, letters(120) + line + (passage if i % 50 == 7 else letters(120))) for i in range(400)]
+    most = 5_000
+
+    class Bounded(repeated_spans.Suffixes):
+        def __init__(self, data, ptr, width):
+            if len(data) > 3 * most:
+                raise MemoryError(f"{len(data)} bytes in one task")
+            repeated_spans.Suffixes.__init__(self, data, ptr, width)
+
+    monkeypatch.setattr(repeated_spans, "Suffixes", Bounded)
+    monkeypatch.setattr(repeated_spans, "MERGE_BYTES", most)
+    got = repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()
+    assert {r.doc_id: [(r.n_bytes, len(r.spans), bytes(r.remaining))] for r in got} == removed([(i, t.encode()) for i, t in rows], 100)
+
+
+def test_spread_strings_equal_merged_ones(repeated, monkeypatch):
+    order = lambda df: sorted(df.collect(), key=str)
+    merged = order(repeated_spans.remove_repeats(repeated))
+    monkeypatch.setattr(repeated_spans, "MERGE_BYTES", 500)
+    assert order(repeated_spans.remove_repeats(repeated)) == merged
+
+
 def test_transforms_merge_into_the_sorted_suffixes():
     rng = np.random.default_rng(3)
     texts_ = [rng.integers(97, 99, n).astype(np.uint8) for n in (70, 3, 90, 41)]
