@@ -8,8 +8,9 @@ bucket.
 
 Within a bucket every member is compared with the smallest id only, so candidates form stars and their
 number is linear in the members. Full sets confirm each link. Members that their stars leave apart may still
-be linked with one another; those, and only those, are compared within their buckets block by block, so no
-link is lost to the stars and no list of all pairs is ever made.
+be linked with one another; those, and only those, are compared within their buckets, so no link is lost to
+the stars and no list of all pairs is ever made. Of buckets too large for one task, only members whose rarest
+shingles meet another class can still be linked; they are split into blocks, and tasks compare pairs of blocks.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _EMPTY = np.uint64(2**64 - 1)
 BLOCK_SHINGLES = 1 << 20
 #: Up to so many ids are sent to all executors to pick documents; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: Counters that tell rare shingles from common ones; shingles that share one only make the order less sharp.
+COUNTERS = 1 << 20
 
 
 def shingle_sets(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,17 +121,62 @@ def _similar(shared: Column | np.ndarray, a: Column | np.ndarray, b: Column | np
     return 100 * shared >= percent * (a + b - shared)
 
 
+def _can_link(members: DataFrame, percent: int) -> DataFrame:
+    """Ids in ``members(doc_id, label, shingles)`` that may be similar to one of another label; no such id is missed.
+
+    With all shingles in one order, rarest first, two similar sets share one near their beginnings: within the
+    short beginning of the smaller set and the long one of the larger.
+    """
+    spark = members.sparkSession
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for rows in batches:
+            total += np.bincount(rows.column("shingles").flatten().to_numpy() & (COUNTERS - 1), minlength=COUNTERS)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["slot", "n"])
+
+    counts = members.select("shingles").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(COUNTERS, np.int64)
+    table[counts["slot"].to_numpy(np.int64)] = counts["n"]
+    seen = spark.sparkContext.broadcast(table)
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                rows = batch.slice(first, 500)
+                sizes = rows.column("shingles").value_lengths().to_numpy().astype(np.int64)
+                values = rows.column("shingles").flatten().to_numpy()
+                own = np.repeat(np.arange(len(rows)), sizes)
+                values = values[np.lexsort((values, seen.value[values & (COUNTERS - 1)], own))]
+                place = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                long, short = sizes + 1 + -percent * sizes // 100, sizes + 1 + -2 * percent * sizes // (100 + percent)
+                keep = place < long[own]
+                own, place = own[keep], place[keep]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values[keep]), rows.column("doc_id").take(pa.array(own)), rows.column("label").take(pa.array(own)),
+                     pa.array(place < short[own])], names=["shingle", "doc_id", "label", "short"])
+
+    path = fresh_dir(spark, "rare-shingles")
+    members.select("doc_id", "label", "shingles").mapInArrow(begin, "shingle bigint, doc_id bigint, label bigint, short boolean").write.parquet(path)
+    rare = spark.read.parquet(path)
+    meeting = rare.groupBy("shingle").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi"), F.bool_or("short").alias("_short")) \
+        .where("_lo < _hi and _short").select("shingle")
+    return rare.join(meeting, "shingle", "left_semi").select("doc_id").distinct()
+
+
 def _links_within(percent: int):
-    """Compare the members of one block of a bucket that no link has joined yet."""
+    """Compare the members of a bucket's block, or of two blocks with each other, that no link has joined yet."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["main", "doc_id"]).reset_index(drop=True)
-        sizes = rows["shingles"].map(len).to_numpy()
-        owner, values = np.repeat(np.arange(len(rows)), sizes), np.concatenate(rows["shingles"].to_numpy())
+        sizes, block = rows["shingles"].map(len).to_numpy(), rows["block"].to_numpy()
+        others = np.flatnonzero(block == block.min())
+        owner, values = np.repeat(others, sizes[others]), np.concatenate(rows["shingles"].to_numpy()[others])
         order = np.argsort(values)
         owner, values = owner[order], values[order]
         label, out = rows["label"].to_numpy().copy(), []
-        for i in np.flatnonzero(~rows["main"].to_numpy()):
+        for i in np.flatnonzero(~rows["main"].to_numpy() & (block == block.max())):
             mine = rows["shingles"][i]
             lo, hi = np.searchsorted(values, mine, "left"), np.searchsorted(values, mine, "right")
             n = hi - lo
@@ -186,12 +234,30 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     named = label(label(starred.where("doc_id <> center"), "doc_id", "label"), "center", "_center_label") \
         .select("bucket", "doc_id", "label", (F.col("label") == F.col("_center_label")).alias("main"))
     apart = named.groupBy("bucket").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi")).where("_lo < _hi").select("bucket")
-    open_members = written(named.join(apart, "bucket"), "open-members").join(sets, "doc_id")
-    parts = open_members.groupBy("bucket").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).cast("int").alias("_n"))
-    blocked = open_members.join(parts, "bucket").withColumn("block", F.explode(F.when(
-        F.col("main"), F.array(F.pmod(F.xxhash64("doc_id"), "_n").cast("int"))).otherwise(F.sequence(F.lit(0), F.col("_n") - 1))))
-    more = blocked.select("bucket", "block", "doc_id", "label", "main", "shingles") \
-        .groupBy("bucket", "block").applyInPandas(_links_within(percent), "a bigint, b bigint")
+    open_members = written(named.join(apart, "bucket"), "open-members")
+    size = sets.select("doc_id", F.size("shingles").alias("_size"))
+    crowded = written(open_members.join(size, "doc_id").groupBy("bucket").agg(F.sum("_size").alias("_all"))
+                      .where(F.col("_all") > BLOCK_SHINGLES).select("bucket"), "crowded-buckets")
+    if not crowded.isEmpty():
+        within = open_members.join(crowded, "bucket", "left_semi")
+        able = _can_link(within.select("doc_id", "label").distinct().join(sets, "doc_id"), percent)
+        open_members = written(open_members.join(crowded, "bucket", "left_anti").unionByName(within.join(able, "doc_id", "left_semi")),
+                               "open-members")
+
+    # the center's class fills blocks 0 to _m - 1, all others the next _u; a small bucket is one block
+    of_main = F.coalesce(F.sum(F.when(F.col("main"), F.col("_size"))), F.lit(0))
+    in_blocks = lambda n: F.ceil(2 * F.col(n) / BLOCK_SHINGLES).cast("int")
+    small = F.col("_all") <= BLOCK_SHINGLES
+    parts = open_members.join(size, "doc_id").groupBy("bucket").agg(F.sum("_size").alias("_all"), of_main.alias("_main")) \
+        .withColumn("_rest", F.col("_all") - F.col("_main")).where("_rest > 0") \
+        .select("bucket", F.when(small, 0).otherwise(in_blocks("_main")).alias("_m"), F.when(small, 1).otherwise(in_blocks("_rest")).alias("_u"))
+    dealt = lambda n: F.pmod(F.xxhash64("doc_id"), n).cast("int")
+    more = open_members.join(parts, "bucket") \
+        .withColumn("block", F.when(F.col("main"), dealt(F.greatest("_m", F.lit(1)))).otherwise(F.col("_m") + dealt(F.col("_u")))) \
+        .withColumn("_other", F.explode(F.sequence(F.when(F.col("main"), F.col("_m")).otherwise(0), F.col("_m") + F.col("_u") - 1))) \
+        .withColumn("_low", F.least("block", "_other")).withColumn("_high", F.greatest("block", "_other")) \
+        .join(sets, "doc_id").select("bucket", "_low", "_high", "block", "doc_id", "label", "main", "shingles") \
+        .groupBy("bucket", "_low", "_high").applyInPandas(_links_within(percent), "a bigint, b bigint")
     joined = connected_components(more)
 
     classes = classes.join(joined.select(F.col("node").alias("component"), F.col("component").alias("_to")), "component", "left") \

@@ -49,6 +49,29 @@ def test_links_that_stars_leave_apart(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_crowded_buckets_are_compared_in_bounded_blocks(spark, monkeypatch):
+    """Texts on one template are too different to be linked, but for some pairs; a chain of windows is linked throughout."""
+    template = [f"t{i}" for i in range(100)]
+    rows = [(i, " ".join(template + [f"u{i - i % 10 // 9}_{k}" for k in range(25)] + ["end"] * (i % 2))) for i in range(300)]
+    rows += [(1000 + i, " ".join(f"w{k}" for k in range(i * 8, i * 8 + 120))) for i in range(35)]
+    most, compare = 2_000, near_duplicates._links_within
+
+    def bounded(percent):
+        run = compare(percent)
+
+        def check(rows):
+            if rows["shingles"].map(len).sum() > 3 * most:
+                raise MemoryError("too many shingles in one task")
+            return run(rows)
+
+        return check
+
+    monkeypatch.setattr(near_duplicates, "_links_within", bounded)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", most)
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 1000 if i >= 1000 else i - i % 10 // 9 for i, _ in rows}
+
+
 def test_members_of_a_block_are_joined_once():
     import pandas as pd
 
