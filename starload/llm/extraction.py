@@ -4,11 +4,13 @@ The standard library's parser streams a page's events into lines, one per block
 its text length over its number of tags; it counts for nothing inside elements that are furniture by their
 name, role or class, and for more inside elements that declare themselves the article. The ratios are
 smoothed with a Gaussian along the page, and a threshold splits them into content and the rest. A declared
-article is taken or left as one region, so its short lines stay with it.
+article is taken or left as one region, so its short lines stay with it. Without one, the region is the
+innermost element around all content, or what lies between its first and last line if only the page holds it.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -69,18 +71,22 @@ class PageLines(HTMLParser):
         self.open: list[tuple[str, bool, int]] = []  # tag, furniture, declared region (0: none)
         self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
+        self.path: list[tuple[str, int]] = []  # open elements, numbered
+        self.paths: list[tuple[tuple[str, int], ...]] = []  # of each line
+        self.elements = 0
         self.tags = self.regions = 0
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             self.lines.append((text, self.tags, self.open[-1][2] if self.open else 0))
+            self.paths.append(tuple(self.path))
             self.tags = 0
         self.parts.clear()
 
     def _close(self, at: int) -> None:
         if any(tag in BLOCKS for tag, _, _ in self.open[at:]):
             self._end_line()
-        del self.open[at:]
+        del self.open[at:], self.path[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -105,6 +111,8 @@ class PageLines(HTMLParser):
         if tag in DECLARED and not region and not furniture:
             self.regions += 1
             region = self.regions
+        self.elements += 1
+        self.path.append((tag, self.elements))
         self.open.append((tag, furniture or _is_furniture(tag, attrs, region > 0), region))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -136,7 +144,14 @@ def main_text(html: str) -> str:
     weight = np.convolve(np.ones(len(ratio) + 4), _KERNEL, "same")[2:-2]
     smooth = np.convolve(np.pad(ratio, 2), _KERNEL, "same")[2:-2] / weight
     content = smooth >= THRESHOLD * smooth.max()
-    content = np.where(region > 0, np.isin(region, region[content]), content & ~(region > 0).any())
+    if (region > 0).any():
+        content = np.isin(region, region[content & (region > 0)])
+    else:  # short lines between the first and the last line of content belong to it
+        at = np.flatnonzero(content)
+        content[at[0] : at[-1] + 1] = True
+        around = os.path.commonprefix([page.paths[i] if len(at) > 1 else page.paths[i][:-1] for i in at])
+        if around and around[-1][0] not in _PAGE:
+            content |= np.array([path[: len(around)] == around for path in page.paths])
     return "\n".join(text for (text, _, _), keep in zip(page.lines, content) if keep)
 
 

@@ -57,6 +57,12 @@ PAGE = """<html><head><title>Site</title><script>if (a < b) document.write("<p>n
 ARTICLE = "<h1>A  title</h1>\n<p>One &amp; <b>t</b>wo<br>three<p>Yes.<ul><li>item<li>other</ul><div class='ad'>Buy</div><p>" + "End of it. " * 30
 
 
+def test_short_lines_stay_without_a_declared_article():
+    lines = ["A title", "Short.", "A long paragraph. " * 60, "Brief.", "Also brief.", "Another long one. " * 20, "So it ends.", "Bye."]
+    inner = "".join(f"<p>{x}</p>" for x in lines)
+    assert extraction.main_text(PAGE.format(f"<div>{inner}</div>")).split("\n") == [x.strip() for x in lines]
+
+
 @pytest.mark.parametrize("frame", ["<article>{}</article>", "<main><article>{}</article></main>", "<div id='content'>{}</div>"])
 def test_main_text_without_furniture(frame):
     want = ["A title", "One & two three", "Yes.", "item", "other", ("End of it. " * 30).strip()]
