@@ -3,8 +3,11 @@
 A node stands for a sequence of turns that at least one conversation begins with. Every conversation is laid out
 in blocks of ``width`` columns, one turn to a column. ``ROLLUP`` over these columns gives all beginnings in a
 block at once, and ``grouping_id`` tells their lengths. What goes on beyond a block continues in a further one,
-which is grouped by the node where the earlier block ended. A second roll-up, from the last block to the first,
-adds up what lies below each node.
+which is grouped by the node where the earlier block ended.
+
+A node's id (128 bits, zeros for the root) combines the hashes of its turns and their places, so the node before a block is known from sums over
+the earlier blocks, and all blocks are rolled up together however long a conversation is. A second roll-up adds up
+what lies below each node; between blocks, sums move up over distances that double.
 
 No conversation and no node is ever collected as a whole: the ids that end at one node, which may be a third of
 all, are joined in pieces and hashed as a stream.
@@ -14,59 +17,83 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.ordering import number_rows
 from starload.workspace import fresh_dir
 
-ROOT = bytes(16)
 WORD = r"[^\x20\x09-\x0D]+"
 PIECE_BITS = 12  # ids are joined in pieces of up to 4096
 
 
-def _digest(c: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(c, 256), 1, 32))
-
-
-def _node(prior: Column, turns: list[Column]) -> Column:
-    """The id of the node that the given turns lead to from ``prior``; turns after the last one are NULL."""
-    path = F.concat(prior, *[F.coalesce(t["id"], F.lit(b"")) for t in turns])
-    return F.when(turns[0].isNull(), prior).otherwise(_digest(path))
+def _joined(turns: list[Column], before: Column, first: Column) -> Column:
+    """The node that the given turns, the first of them at place ``first``, lead to from ``before``."""
+    part = lambda half, salt: reduce(Column.bitwiseXOR, [
+        F.when(t.isNull(), F.lit(0)).otherwise(F.xxhash64(F.lit(salt), first + i, t["id"])) for i, t in enumerate(turns)], before[half])
+    return F.struct(part("a", 1).alias("a"), part("b", 2).alias("b"))
 
 
-def _written(df: DataFrame, name: str, *parts: str) -> DataFrame:
+def _written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
-    df.write.partitionBy(*parts).parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _blocks(turns: DataFrame, width: int) -> DataFrame:
-    """One row per conversation and block: its ``length`` in turns, and the block's turns as t0, t1 ..."""
+def _blocks(turns: DataFrame, everyone: DataFrame, width: int) -> DataFrame:
+    """One row per conversation and block, the first one also without turns.
+
+    ``length`` is the conversation's number of turns, t0, t1 ... the block's turns, ``prior`` the node before the
+    block and ``node`` the one at its end.
+    """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    said = F.struct(_digest(F.concat(F.length(role).cast("string"), F.lit(" "), role, text)).alias("id"),
+    said = F.struct(F.unhex(F.sha2(F.concat(F.length(role).cast("string"), F.lit(" "), role, text), 256)).alias("id"),
                     F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("words"))
     rows = number_rows(turns.where("conv_id is not null").select("conv_id", "turn", said.alias("said")), "conv_id", "turn", "said")
     spans = rows.groupBy("conv_id").agg(F.min("position").alias("first"), F.count("*").alias("length"))
     slots = rows.join(spans, "conv_id").withColumn("at", F.col("position") - F.col("first")).withColumn("block", F.expr(f"at div {width}"))
     listed = slots.groupBy("conv_id", "block").agg(F.max("length").alias("length"), F.sort_array(F.collect_list(F.struct("at", "said"))).alias("said"))
-    return listed.select("conv_id", "block", "length", *[F.get("said", F.lit(i))["said"].alias(f"t{i}") for i in range(width)])
+    silent = everyone.join(spans, "conv_id", "left_anti").select("conv_id", F.lit(0).cast("bigint"), F.lit(0).cast("bigint"), F.lit(None).cast(listed.schema["said"].dataType))
+    columns = [F.get("said", F.lit(i))["said"].alias(f"t{i}") for i in range(width)]
+    own = listed.union(silent).select("conv_id", "block", "length", *columns)
+    turns_of = [F.col(f"t{i}") for i in range(width)]
+    zero = F.lit(0).cast("bigint")
+    own = own.withColumn("own", _joined(turns_of, F.struct(zero.alias("a"), zero.alias("b")), F.col("block") * width))
+    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*[F.coalesce(F.bit_xor(f"own.{half}").over(earlier), zero).alias(half) for half in "ab"])
+    placed = own.withColumn("prior", before).withColumn("node", _joined(turns_of, F.col("prior"), F.col("block") * width))
+    return placed.drop("own")
 
 
 def _roll_up(rows: DataFrame, width: int, measures: str) -> DataFrame:
-    """Measures of every beginning (``level`` turns) of the rows' turns, by the node ``prior`` that the block follows.
+    """Measures of every beginning (``level`` turns) of the turns in each block, by the node before the block.
 
-    Level 0, of no turn, sums up the block.
+    Level 0, of no turn, sums up a block; ``last`` is the beginning's last turn.
     """
     turns = ", ".join(f"t{i}" for i in range(width))
     found = rows.sparkSession.sql(
-        f"SELECT prior, {turns}, {width} - bit_count(grouping_id()) AS level, {measures} FROM {{rows}} GROUP BY prior, ROLLUP ({turns})",
+        f"SELECT prior, block, {turns}, {width} - bit_count(grouping_id()) AS level, {measures} FROM {{rows}} GROUP BY prior, block, ROLLUP ({turns})",
         rows=rows)
     columns = [F.col(f"t{i}") for i in range(width)]
-    found = found.withColumn("last", F.get(F.array(*columns), F.col("level") - 1))
-    return found.where("level = 0 OR last IS NOT NULL").withColumn("node", _node(F.col("prior"), columns))
+    found = found.withColumn("last", F.get(F.array(*columns), F.col("level") - 1)).where("level = 0 OR last IS NOT NULL")
+    return found.withColumn("node", _joined(columns, F.col("prior"), F.col("block") * width))
+
+
+def _with_later_blocks(sums: DataFrame) -> DataFrame:
+    """Add to each ``sums(node, up, leaves, saved)`` those of all blocks below; ``up`` is the node an earlier block follows.
+
+    In each round the sums move up over twice as many blocks, so rounds grow with the logarithm of the longest path.
+    """
+    while not sums.where("up is not null").isEmpty():
+        moved = sums.where("up is not null").groupBy(F.col("up").alias("node")).agg(F.sum("leaves").alias("l"), F.sum("saved").alias("s"))
+        further = sums.select(F.col("node").alias("up"), F.col("up").alias("next"))
+        sums = _written(sums.join(moved, "node", "left").join(further, "up", "left").select(
+            "node", F.col("next").alias("up"), (F.col("leaves") + F.coalesce("l", F.lit(0))).alias("leaves"),
+            (F.col("saved") + F.coalesce("s", F.lit(0))).alias("saved")), "block-sums")
+    return sums.drop("up")
 
 
 def _hash_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,16 +101,16 @@ def _hash_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     node, state = None, None
     for rows in batches:
         done = []
-        for at, piece in zip(rows["node"], rows["ids"]):
+        for at, piece in zip(zip(rows["a"], rows["b"]), rows["ids"]):
             if at != node:
                 if node is not None:
-                    done.append((node, state.hexdigest()))
+                    done.append((*node, state.hexdigest()))
                 node, state = at, hashlib.sha256(piece.encode())
             else:
                 state.update(b"," + piece.encode())
-        yield pd.DataFrame(done, columns=["node", "ends_sha256"])
+        yield pd.DataFrame(done, columns=["a", "b", "ends_sha256"])
     if node is not None:
-        yield pd.DataFrame([(node, state.hexdigest())], columns=["node", "ends_sha256"])
+        yield pd.DataFrame([(*node, state.hexdigest())], columns=["a", "b", "ends_sha256"])
 
 
 def _ends(ends: DataFrame) -> DataFrame:
@@ -91,8 +118,8 @@ def _ends(ends: DataFrame) -> DataFrame:
     ordered = number_rows(ends, "node", "conv_id").withColumn("piece", F.shiftright("position", PIECE_BITS))
     ids = F.transform(F.array_sort(F.collect_list("conv_id")), lambda i: i.cast("string"))
     pieces = ordered.groupBy("node", "piece").agg(F.concat_ws(",", ids).alias("ids"))
-    return pieces.repartition("node").sortWithinPartitions("node", "piece").select("node", "ids") \
-        .mapInPandas(_hash_pieces, "node binary, ends_sha256 string")
+    return pieces.repartition("node").sortWithinPartitions("node", "piece").select("node.a", "node.b", "ids") \
+        .mapInPandas(_hash_pieces, "a bigint, b bigint, ends_sha256 string").select(F.struct("a", "b").alias("node"), "ends_sha256")
 
 
 def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, width: int = 8) -> DataFrame:
@@ -107,47 +134,37 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, width:
 
     Turns go by ``turn``, NULL first; those with equal numbers keep one fixed order. A NULL role or text counts as
     an empty one, and a repeated row is a turn of its own. Rows without a ``conv_id`` belong to no conversation.
-    ``conversations(conv_id)`` may name further ones without turns, which only the root holds. Other columns are
+    ``conversations(conv_id)`` may name all conversations, so that those without turns count too, at the root. Other columns are
     ignored. Without any conversation there is no node, not even the root.
     """
-    blocks = _written(_blocks(turns, width), "turn-blocks", "block")
-    everyone = blocks.where("block = 0").select("conv_id")
-    if conversations is not None:
-        everyone = everyone.union(conversations.select("conv_id").where("conv_id is not null")).distinct()
-    columns = [f"t{i}" for i in range(width)]
-    n_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
-
-    levels, ends, prior = [], [], everyone.withColumn("prior", F.lit(ROOT))
-    for b in range(n_blocks):
-        rows = prior.join(blocks.where(F.col("block") == b).drop("block"), "conv_id", "left" if b == 0 else "inner")
-        rows = _written(rows.fillna(0, ["length"]).withColumn("node", _node(F.col("prior"), [F.col(c) for c in columns])), "placed-turns")
-        found = _roll_up(rows, width, "min(conv_id) AS conv_id, count(*) AS n_convs, max(length) AS longest")
-        depth = F.col("level") + b * width
-        found = found.where("level > 0" if b else "true").select(
-            "prior", *columns, "level", "node", depth.cast("bigint").alias("depth"), "conv_id", "n_convs",
-            F.when(F.col("level") > 0, _node(F.col("prior"), [F.when(F.col("level") > i + 1, F.col(c)) for i, c in enumerate(columns)])).alias("parent"),
-            (F.col("longest") == depth).cast("bigint").alias("leaves"),
-            F.coalesce((F.col("n_convs") - 1) * F.col("last.words"), F.lit(0)).alias("saved"))
-        levels.append(_written(found, "tree-nodes"))
-        over = F.col("length") > (b + 1) * width
-        ends.append(rows.where(~over).select("node", "conv_id"))
-        prior = rows.where(over).select("conv_id", F.col("node").alias("prior"))
-
-    sums, below = [], None
-    for b in reversed(range(n_blocks)):
-        nodes = levels[b]
-        if below is not None:
-            nodes = nodes.join(below, "node", "left").withColumn("leaves", F.col("leaves") + F.coalesce("more_leaves", F.lit(0))) \
-                .withColumn("saved", F.col("saved") + F.coalesce("more_saved", F.lit(0)))
-        found = _roll_up(nodes.select("prior", *columns, "leaves", "saved"), width, "sum(leaves) AS n_leaves, sum(saved) AS saved_words")
-        found = _written(found.select("level", "node", "n_leaves", "saved_words"), "tree-sums")
-        below = found.where("level = 0").select("node", F.col("n_leaves").alias("more_leaves"), F.col("saved_words").alias("more_saved"))
-        sums.append(found.where("level > 0" if b else "true").drop("level"))
-
-    union = lambda parts: parts[0] if len(parts) == 1 else parts[0].union(union(parts[1:]))
-    nodes = union([n.select("node", "parent", "depth", "conv_id", "n_convs") for n in levels])
+    everyone = (turns if conversations is None else conversations).select("conv_id").where("conv_id is not null").distinct()
+    rows = _written(_blocks(turns, everyone, width), "turn-blocks")
+    columns = [F.col(f"t{i}") for i in range(width)]
+    found = _roll_up(rows, width, "min(conv_id) AS conv_id, count(*) AS n_convs, max(length) AS longest")
+    depth = F.col("block") * width + F.col("level")
+    shorter = [F.when(F.col("level") > i + 1, c) for i, c in enumerate(columns)]
+    nodes = _written(found.where("level > 0 or block = 0").select(
+        "prior", "block", *columns, "node", depth.alias("depth"), "conv_id", "n_convs",
+        F.when(F.col("level") > 0, _joined(shorter, F.col("prior"), F.col("block") * width)).alias("parent"),
+        (F.col("longest") == depth).cast("bigint").alias("leaves"),
+        F.coalesce((F.col("n_convs") - 1) * F.col("last.words"), F.lit(0)).alias("saved")), "tree-nodes")
+
+    own = nodes
+    if not rows.where("block > 0").isEmpty():
+        chain = Window.partitionBy("conv_id").orderBy("block")
+        ways = rows.select(F.col("prior").alias("node"), F.lag("prior").over(chain).alias("up")).distinct()
+        sums = nodes.groupBy(F.col("prior").alias("node")).agg(F.sum("leaves").alias("leaves"), F.sum("saved").alias("saved"))
+        below = _with_later_blocks(_written(ways.join(sums, "node"), "block-sums")).where("node.a <> 0 or node.b <> 0")
+        below = below.select("node", F.col("leaves").alias("l"), F.col("saved").alias("s"))
+        own = nodes.join(below, "node", "left").withColumn("leaves", F.col("leaves") + F.coalesce("l", F.lit(0))) \
+            .withColumn("saved", F.col("saved") + F.coalesce("s", F.lit(0)))
+    subtrees = _roll_up(own, width, "sum(leaves) AS n_leaves, sum(saved) AS saved_words").where("level > 0 or block = 0") \
+        .select("node", "n_leaves", "saved_words")
+
     families = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
     parents = nodes.join(families, "node").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    whole = nodes.join(union(sums), "node").join(families, "node", "left").join(_ends(union(ends)), "node", "left").join(parents, "parent", "left")
+    ends = _ends(rows.where(F.col("length") <= (F.col("block") + 1) * width).select("node", "conv_id"))
+    whole = nodes.select("node", "parent", "depth", "conv_id", "n_convs").join(subtrees, "node").join(families, "node", "left") \
+        .join(ends, "node", "left").join(parents, "parent", "left")
     return whole.select("conv_id", "depth", "parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0)).alias("n_children"),
                         "n_leaves", "saved_words", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
