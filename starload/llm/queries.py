@@ -22,6 +22,7 @@ from starload.llm import (
     repeated_spans,
     sharding,
     token_files,
+    toxicity,
     warc,
 )
 
@@ -121,3 +122,12 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("bigint").alias("n_items"),
                         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
                         decontamination.contaminated().alias("contaminated"))
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is toxic, learnt from three quarters of the labels; the others are held out for tests."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = _table(spark, tables, "labels").where(~held_out)
+    found = toxicity.score_toxicity(_table(spark, tables, "documents"), labels)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                        (F.col("score") >= 0.3).cast("int").alias("predicted"), F.size("passages").alias("n_passages"))
