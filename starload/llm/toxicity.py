@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from starload.llm.textblocks import ALPHANUMERIC, TextBlock, blocks, owners
 
-DRIFT = 1.0  # cost of each word; only words e times as frequent in toxic texts score above zero
+DRIFT = 1.5  # cost of each word; only words whose odds of a toxic text are e**1.5 times the usual ones score above zero
 STEM_LETTERS = 4
-PRIOR = 10.0  # texts that the prior of a word's rate counts for
+PRIOR = 1.0  # texts that the prior of a word's rate counts for
 LEAST_TEXTS = 3  # toxic texts that a word must stand in to have a score of its own
 _STEM = np.uint64(0x5851F42D4C957F2D)  # keeps the keys of stems and words apart
 PASSAGES = "array<struct<first_word: bigint, end_word: bigint, score: double>>"
