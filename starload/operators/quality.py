@@ -18,7 +18,11 @@ ALLOWED_GENDERS = ["F", "M"]  # gender codes a users row may hold
 
 
 class QualityError(ValueError):
-    """Raised when one or more checks fail; the message names each of them with its count."""
+    """Raised when one or more checks fail; the message names each of them with its count, ``rows`` holds the report."""
+
+    def __init__(self, message: str, rows: list = ()):
+        super().__init__(message)
+        self.rows = list(rows)
 
 
 @dataclass(frozen=True)
@@ -151,7 +155,7 @@ def enforce(report: DataFrame) -> list:
             where = f"{d['table_name']}." if "table_name" in d else ""
             return f"{where}{d.get('check_name', 'has_rows')} (observed {d['observed']})"
 
-        raise QualityError("data quality checks failed: " + ", ".join(label(r) for r in failed))
+        raise QualityError("data quality checks failed: " + ", ".join(label(r) for r in failed), rows)
     return rows
 
 

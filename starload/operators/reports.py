@@ -25,18 +25,20 @@ def top_k(
 ) -> DataFrame:
     """The k groups with the largest ``SUM(ROUND(measure, 2))`` over ``fact JOIN dim USING (join_column)``.
 
-    Output ``(group_by, total_<measure>)``; NULL totals rank first, ties go to the smaller group value.
-    Each fact row contributes its dimension row's rounded measure, so the sum equals
-    ``plays(key) * ROUND(measure, 2)`` summed over dimension rows: exact in decimal arithmetic.
+    The measure may be a column of either table; one that both have is taken from the fact. Output
+    ``(group_by, total_<measure>)``; NULL totals rank first, ties go to the smaller group value. Fact rows are summed
+    up per key before the join: a fact measure by itself, a dimension's measure as ``rows(key) * ROUND(measure, 2)``.
+    Sums are exact: floating-point measures are added as decimals with two places.
     """
-    total = f"total_{measure}"
-    rounded = F.round(F.col(measure), 2)
-    result_type = dim.select(F.sum(rounded)).schema[0].dataType  # type the plain SUM would have
-    plays = fact.where(F.col(join_column).isNotNull()).groupBy(join_column).agg(F.count(F.lit(1)).alias("__plays"))
-    joined = plays.join(dim.select(join_column, group_by, measure), join_column, "inner")
-    grouped = joined.groupBy(group_by).agg(
-        F.sum(F.col("__plays").cast("decimal(20,0)") * rounded).cast(result_type).alias(total)
-    )
+    total, in_fact = f"total_{measure}", measure in fact.columns
+    table = fact if in_fact else dim
+    kind = table.schema[measure].dataType
+    rounded = F.col(measure).cast("decimal(18,2)") if isinstance(kind, (T.DoubleType, T.FloatType)) else F.round(F.col(measure), 2)
+    result_type = table.select(F.sum(rounded)).schema[0].dataType  # type the plain SUM would have
+    own = F.sum(rounded) if in_fact else F.count(F.lit(1)).cast("decimal(20,0)")
+    keys = fact.where(F.col(join_column).isNotNull()).groupBy(join_column).agg(own.alias("__own"))
+    joined = keys.join(dim.select(join_column, group_by, *([] if in_fact else [measure])), join_column, "inner")
+    grouped = joined.groupBy(group_by).agg(F.sum(F.col("__own") if in_fact else F.col("__own") * rounded).cast(result_type).alias(total))
     return grouped.orderBy(F.desc_nulls_first(total), F.asc(group_by)).limit(k)
 
 

@@ -1,24 +1,22 @@
 """Loading DataFrames into tables, and exporting reports as delimited text.
 
-A table is a Parquet folder ``<target>/<name>``; ``songplays`` is partitioned by ``ds``.
-
-``conform`` binds a query's columns to a table by position, casts them and guards NOT NULL and string
-widths. Replacing writes validate first: the conformed rows are persisted and fully computed, so a bad
-row fails the job *before* Spark's overwrite removes the old contents.
+A table is kept as ``versions`` describes; ``songplays`` is partitioned by ``ds``. ``conform`` binds a query's columns
+to a table by position, casts them and guards NOT NULL and string widths. The guards run within the one write of the
+rows: a bad row fails it, and the table stays as it was.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starload.operators import versions
 from starload.schemas import PARTITION_COLUMNS, STAR_TABLES, not_null_columns, string_widths
-from starload.workspace import exists, table_path
 
 
 def conform(df: DataFrame, schema: T.StructType, columns: Sequence[str] | None = None, table: str = "") -> DataFrame:
@@ -45,19 +43,9 @@ def conform(df: DataFrame, schema: T.StructType, columns: Sequence[str] | None =
     return bound.select(*out)
 
 
-def _validated(df: DataFrame) -> DataFrame:
-    """Compute every row once (raising on a guard) and keep the result for the write that follows."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
-
-
 def read_table(spark: SparkSession, target: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     schema = schema if schema is not None else STAR_TABLES.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(_nullable(schema))
-    return reader.parquet(table_path(target, name))
+    return versions.read(spark, target, name, _nullable(schema) if schema is not None else None)
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -74,53 +62,34 @@ def write_table(
 ) -> None:
     """Insert ``df`` into table ``name``: append, or replace all rows (the default, as a truncate-and-insert).
 
-    Rows are conformed to the table's schema first. A replace validates every row before removing anything.
+    Rows are conformed to the table's schema first.
     """
     schema = schema if schema is not None else STAR_TABLES.get(name)
     if schema is not None:
         df = conform(df, schema, columns, name)
-    parts = PARTITION_COLUMNS.get(name)
+    parts = PARTITION_COLUMNS.get(name, [])
     if parts:
         df = df.hint("rebalance", *parts)  # else every task writes a file for every day
-    kept = _validated(df)
-    try:
-        w = kept.write.mode("append" if append else "overwrite").option("partitionOverwriteMode", "static")
-        if parts:
-            w = w.partitionBy(*parts)
-        w.parquet(table_path(target, name))
-    finally:
-        kept.unpersist()
+    versions.change(df.sparkSession, target, name, versions.store(df, target, name, parts), lambda entry: append)
 
 
 def replace_partition(df: DataFrame, target: str, name: str, ds: dt.date, schema: T.StructType | None = None) -> None:
-    """Replace the single ``ds`` partition of a partitioned table with ``df`` (which may be empty).
-
-    The partition folder is named statically, so an empty input really empties that day and no other
-    partition is touched.
-    """
-    schema = schema if schema is not None else STAR_TABLES[name]
-    df = conform(df.where(F.col("ds") == F.lit(ds)), schema, None, name).drop("ds")
-    kept = _validated(df)
-    try:
-        kept.write.mode("overwrite").parquet(f"{table_path(target, name)}/ds={ds.isoformat()}")
-    finally:
-        kept.unpersist()
+    """Replace the single ``ds`` partition of a partitioned table with ``df``'s rows of that date, if any."""
+    replace_partitions(df.where(F.col("ds") == F.lit(ds)), target, name, schema, [ds])
 
 
-def replace_partitions(df: DataFrame, target: str, name: str, schema: T.StructType | None = None) -> None:
-    """Replace exactly the ``ds`` partitions present in ``df``, leaving other dates as they are."""
+def replace_partitions(df: DataFrame, target: str, name: str, schema: T.StructType | None = None, days: Sequence[dt.date] = ()) -> None:
+    """Replace the ``ds`` partitions that ``df`` has rows of, and those of ``days`` also without any; other dates stay."""
     schema = schema if schema is not None else STAR_TABLES[name]
-    kept = _validated(conform(df, schema, None, name))
-    try:
-        (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ds").parquet(table_path(target, name)))
-    finally:
-        kept.unpersist()
+    rows = conform(df, schema, None, name).hint("rebalance", "ds")
+    added = versions.store(rows, target, name, ["ds"])
+    gone = {versions.partition_of(e) for e in added} | {f"ds={d.isoformat()}" for d in days}
+    versions.change(df.sparkSession, target, name, added, lambda entry: versions.partition_of(entry) not in gone)
 
 
 def replace_table_as(df: DataFrame, target: str, name: str) -> None:
     """Drop a table and recreate it from a query (schema taken from the query)."""
-    df.write.mode("overwrite").parquet(table_path(target, name))
+    versions.publish(df.sparkSession, target, name, versions.store(df, target, name))
 
 
 def _line(columns: Sequence[str], sep: str) -> Column:
@@ -179,21 +148,50 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def put_folder(spark: SparkSession, source: str | None, folder: str) -> None:
+    """Put a finished folder in the place of ``folder``, or nothing if there is none; what was there is set aside.
+
+    Replaced folders move to ``_replaced`` beside it, which readers skip.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    system = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    root, _, name = folder.rpartition("/")
+    if system.exists(path(folder)):
+        system.mkdirs(path(f"{root}/_replaced"))
+        if not system.rename(path(folder), path(f"{root}/_replaced/{name}-{uuid.uuid4().hex[:12]}")):
+            raise OSError(f"cannot replace {folder}")
+    if source is not None and not system.rename(path(source), path(folder)):
+        raise OSError(f"cannot move {source} to {folder}")
+
+
+def export_by_date(lines: DataFrame, folders: dict[dt.date, str], gone: Sequence[str] = ()) -> None:
+    """Write ``lines(ds, rank, value)`` as one folder with one text file per date of ``folders``, in rank order.
+
+    All files are written first, then put in place date by date. A date without lines gets an empty file. Folders
+    in ``gone``, which earlier runs may have left, are set aside; all others stay.
+    """
+    spark = lines.sparkSession
+    if folders:
+        staged = f"{next(iter(folders.values())).rpartition('/')[0]}/_staged-{uuid.uuid4().hex[:12]}"
+        lines.where(F.col("ds").isin(list(folders))).repartition("ds").sortWithinPartitions("ds", "rank").drop("rank") \
+            .write.partitionBy("ds").text(staged)
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        system = path(staged).getFileSystem(spark._jsc.hadoopConfiguration())
+        for day, folder in folders.items():
+            written = f"{staged}/ds={day.isoformat()}"
+            if not system.exists(path(written)):
+                system.create(path(f"{written}/part-00000.txt")).close()
+            put_folder(spark, written, folder)
+    for folder in gone:
+        put_folder(spark, None, folder)
+
+
 def create_tables(spark: SparkSession, target: str) -> list[str]:
     """Create each star and staging table that does not exist yet, empty; existing data is kept.
 
     Returns the names of the tables created.
     """
-    made = []
-    for name, schema in STAR_TABLES.items():
-        path = table_path(target, name)
-        if exists(spark, path):  # an empty partitioned table has a folder but no files
-            continue
-        empty = spark.createDataFrame([], _nullable(schema))
-        w = empty.write.mode("errorifexists")
-        parts = PARTITION_COLUMNS.get(name)
-        if parts:
-            w = w.partitionBy(*parts)
-        w.parquet(path)
-        made.append(name)
+    made = [name for name in STAR_TABLES if versions.current(spark, target, name) is None]
+    for name in made:
+        versions.publish(spark, target, name, [], 0)
     return made

@@ -165,13 +165,28 @@ def backfill_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
                          table_path(target, "exports"), FIRST_DAY, LAST_DAY)
 
 
+def export_backfill_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the report of every passing date of a backfill and list the files with their contents."""
+    target = fresh_dir(spark, "backfill-exports")
+    jobs.backfill(spark, log_source(tables_dir), song_source(tables_dir), target, f"{target}/exports", FIRST_DAY, LAST_DAY)
+    return jobs.exported_files(spark, f"{target}/exports")
+
+
+def gated_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every date that has a log file behind the quality gate and return all stored check results."""
+    target, logs = fresh_dir(spark, "gated-runs"), log_source(tables_dir)
+    days = [d for d in logs.days(spark) if FIRST_DAY <= d <= LAST_DAY]
+    jobs.gated_runs(spark, logs, song_source(tables_dir), target, f"{target}/exports", days)
+    return jobs.check_results(spark, target)
+
+
 def export_popularity(spark: SparkSession, tables_dir: str, ds: dt.date = RUN_DATE) -> DataFrame:
     """Export the popularity report of a full refresh for ``ds`` and return the written lines."""
     target = fresh_dir(spark, "export")
     tables = jobs.full_refresh(spark, log_source(tables_dir), song_source(tables_dir), target)
     writers.replace_table_as(reports.song_popularity(tables["songplays"], tables["songs"]), target, "songpopularity")
     folder = jobs.export_folder(table_path(target, "exports"), ds)
-    writers.export_delimited(spark.read.parquet(table_path(target, "songpopularity")), folder,
+    writers.export_delimited(writers.read_table(spark, target, "songpopularity"), folder,
                              reports.popularity_order())
     return writers.numbered_lines(spark, folder)
 
@@ -296,6 +311,15 @@ def popular_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_ops.popular_routes(trips(spark, tables_dir))
 
 
+def station_ride_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten start stations with the largest total ride time, as a rebuilt report table."""
+    target = fresh_dir(spark, "station-ride-time")
+    rides = trip_ops.dedup_trips(trips(spark, tables_dir)).withColumnRenamed("from_station_id", "station_id")
+    report = reports.top_k(rides, stations(spark, tables_dir), "station_id", "station_name", "trip_duration")
+    writers.replace_table_as(report, target, "station_ride_time")
+    return writers.read_table(spark, target, "station_ride_time")
+
+
 def station_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_ops.station_daily_balance(trips(spark, tables_dir))
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starload.functions.columns import file_date
 from starload.schemas import RAW_LOG, RAW_SONGS, RAW_TRIPS, STATIONS
 
 # File name of one day's log, relative to the log root.
@@ -39,10 +40,6 @@ def render_day(template: str, ds: dt.date) -> str:
     return template.format(year=ds.year, month=ds.month, day=ds.day, ds=ds.isoformat())
 
 
-def _as_text_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-
-
 @dataclass(frozen=True)
 class LogSource:
     """Where the raw activity log lives.
@@ -72,6 +69,11 @@ class LogSource:
             return read_json_lines(spark, paths, RAW_LOG, root, self.key_paths, options)
         raise ValueError(f"unknown log format {self.format!r}")
 
+    def days(self, spark: SparkSession) -> list[dt.date]:
+        """The dates that have a log file with lines, in order."""
+        found = self.read(spark).select(file_date("source_file").alias("ds")).distinct().collect()
+        return sorted(r.ds for r in found)
+
     def read_day(self, spark: SparkSession, ds: dt.date) -> DataFrame:
         """Lines of the file named for ``ds`` only; fails when that file does not exist."""
         name = render_day(self.day_template, ds)
@@ -119,39 +121,28 @@ def read_json_lines(
 ) -> DataFrame:
     """Read JSON objects, one per line, into ``schema``'s columns, with ``source_file`` relative to ``root``.
 
-    Values are read as text and converted with the column's type, so quoted numbers load and an
-    empty string becomes NULL; a malformed line fails the read (FAILFAST). With ``key_paths`` the nth
-    JSON path fills the nth data column; otherwise keys bind by name. With ``stream`` the rows come from files
-    as they arrive in one folder.
+    Every line that is not blank must hold exactly one object; a second one, other text beside it, an array or a
+    plain value fails the read. Values are taken as text and converted with the column's type, so quoted numbers
+    load and an empty string becomes NULL. With ``key_paths`` the nth JSON path fills the nth data column; otherwise
+    keys bind by name. With ``stream`` the rows come from files as they arrive in one folder.
     """
-    options = dict(options or {})
     reader = spark.readStream if stream else spark.read
     data_fields = [f for f in schema.fields if f.name != "source_file"]
+    key_paths = key_paths if key_paths is not None else [f"$['{f.name}']" for f in data_fields]
+    if len(key_paths) != len(data_fields):
+        raise ValueError(f"{len(key_paths)} JSON paths for {len(data_fields)} columns")
     bare_root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", root.rstrip("/")).lstrip("/")
     rel = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + re.escape(bare_root) + "/", "")
-    if key_paths is None:
-        raw = (
-            reader.schema(_as_text_schema(T.StructType(data_fields)))
-            .option("mode", "FAILFAST").option("primitivesAsString", "true").options(**options)
-            .json(paths)
-        )
-        cols = [F.col(f.name) for f in data_fields]
-    else:
-        if len(key_paths) != len(data_fields):
-            raise ValueError(f"{len(key_paths)} JSON paths for {len(data_fields)} columns")
-        raw = reader.options(**options).text(paths)
-        line = F.col("value")
-        parsed = F.try_parse_json(line)
-        bad = parsed.isNull() & (F.trim(line) != "")
-        cols = [
-            F.when(~bad, F.try_variant_get(parsed, p, "string")).otherwise(
-                F.raise_error(F.concat(F.lit("malformed JSON line: "), F.substring(line, 1, 200)))
-            )
-            for p in key_paths
-        ]
-        raw = raw.where(F.trim(line) != "")
-    typed = [_from_text(c, f) for c, f in zip(cols, data_fields)]
-    return raw.select(rel.alias("source_file"), *typed)
+    lines = reader.options(**(options or {})).text(paths).select(rel.alias("source_file"), F.trim("value", F.lit(" \t\r")).alias("line"))
+    # The parser stops after the first value and ignores the rest. So each line is parsed as the first element of an
+    # array that ends in the line's own hash: only if nothing follows the line's one value is the hash the second element.
+    mark = F.xxhash64("line")
+    parsed = lines.where("line <> ''").withColumn("json", F.try_parse_json(F.concat(F.lit("["), "line", F.lit(","), mark.cast("string"), F.lit("]"))))
+    whole = F.col("line").startswith("{") & F.coalesce(F.try_variant_get("json", "$[1]", "bigint") == mark, F.lit(False))
+    failed = F.raise_error(F.concat(F.lit("malformed JSON line in "), "source_file", F.lit(": "), F.substring("line", 1, 200))).cast("boolean")
+    sound = parsed.where(F.when(whole, F.lit(True)).otherwise(failed))
+    return sound.select("source_file", *[
+        _from_text(F.try_variant_get("json", "$[0]" + path[1:], "string"), f) for path, f in zip(key_paths, data_fields)])
 
 
 def _from_text(c: Column, f: T.StructField) -> Column:

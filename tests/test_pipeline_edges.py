@@ -182,7 +182,7 @@ def test_daily_run_gate_blocks_export(spark, scratch):
                             SongSource(os.path.join(logs_dir, "song_files.parquet")), target,
                             os.path.join(target, "exports"), dt.date(2018, 11, 1))
     assert not result.passed and result.export_folder is None
-    assert not os.path.exists(os.path.join(target, "exports", "2018-11-01"))
+    assert not os.path.exists(jobs.export_folder(os.path.join(target, "exports"), dt.date(2018, 11, 1)))
 
 
 def test_a_day_in_several_files_keeps_all_its_rows(spark, sf_small, scratch):
@@ -199,9 +199,11 @@ def test_a_day_in_several_files_keeps_all_its_rows(spark, sf_small, scratch):
 
 
 def test_exports_of_other_dates_stay(spark, scratch):
-    for day in ("2018-11-01", "2018-11-02"):
-        jobs.write_daily_exports(spark.sql(f"select date'{day}' ds, 1 rank, 'title' title, 5 total_duration"), f"{scratch}/exports")
-    assert spark.read.text(f"{scratch}/exports").count() == 2
+    for day in ("2018-11-01", "2018-11-02", "2018-11-02"):
+        jobs.export_reports(spark.sql(f"select date'{day}' ds, 1 rank, 'title' title, 5 total_duration"), f"{scratch}/exports",
+                            [dt.date.fromisoformat(day)])
+    assert {(r.folder, r.content) for r in jobs.exported_files(spark, f"{scratch}/exports").collect()} == {
+        ("songpopularity_2018-11-01", "title|5\n"), ("songpopularity_2018-11-02", "title|5\n")}
 
 
 def test_create_tables_twice_changes_nothing(spark, scratch):
