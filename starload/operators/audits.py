@@ -79,17 +79,39 @@ def title_collisions(staged_songs: DataFrame) -> DataFrame:
     ).where(F.col("songs") >= 2))
 
 
-def unmatched_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
-    """(song, artist) of plays that match no catalogue row on title, artist and length, with counts."""
+def missed_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """Plays, de-duplicated across files, that match no catalogue row on title, artist and length."""
     plays = distinct_lines(song_plays(staged_events), across_files=True)
     cat = staged_songs.select(F.col("title").alias("_t"), F.col("artist_name").alias("_a"),
                               F.col("duration").alias("_d"))
     cond = (plays["song"] == cat["_t"]) & (plays["artist"] == cat["_a"]) & (plays["length"] == cat["_d"])
-    missed = plays.join(cat, cond, "left_anti")
-    return missed.groupBy("song", "artist").agg(
+    return plays.join(cat, cond, "left_anti")
+
+
+def unmatched_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """(song, artist) of plays that match no catalogue row on title, artist and length, with counts."""
+    return missed_plays(staged_events, staged_songs).groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("userid").alias("listeners"))
 
 
+def nearest_songs(staged_events: DataFrame, staged_songs: DataFrame, seconds: int = 2) -> DataFrame:
+    """The song that each unmatched (song, artist, length) most likely means, NULL if there is none.
+
+    Titles and artists are compared in lower case without outer spaces, lengths may differ by up to ``seconds``. The
+    smallest difference wins, then the smallest song and artist id. Lengths are whole seconds, so every catalogue row
+    offers itself under each length within reach, and the range becomes a plain join on three equal values.
+    """
+    missed = missed_plays(staged_events, staged_songs).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
+    plain = lambda c: F.lower(F.trim(F.col(c)))
+    offers = staged_songs.select(plain("title").alias("_t"), plain("artist_name").alias("_a"), "duration", "song_id", "artist_id",
+                                 F.explode(F.sequence(F.lit(-seconds), F.lit(seconds))).alias("off"))
+    offers = offers.groupBy("_t", "_a", (F.col("duration") + F.col("off")).cast("decimal(18,0)").alias("_l")).agg(
+        F.min(F.struct(F.abs("off").alias("off"), "song_id", "artist_id")).alias("best"))
+    cond = (plain("song") == F.col("_t")) & (plain("artist") == F.col("_a")) & (F.col("length") == F.col("_l"))
+    return missed.join(offers, cond, "left").select(
+        "song", "artist", "length", F.col("best.song_id").alias("songid"), F.col("best.artist_id").alias("artistid"), "plays")
+
+
 def songplay_key_collisions(songplays: DataFrame) -> DataFrame:
     """Play keys carried by more than one fact row."""
     return (songplays.groupBy("songplay_id").agg(

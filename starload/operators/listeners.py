@@ -15,6 +15,7 @@ from starload.operators.sequences import hour_bucket, with_previous
 from starload.operators.star import PLAY_PAGE, distinct_lines, song_plays
 
 LEVELS = ["free", "paid"]  # the two subscription levels tracked by level histories
+HISTORY = ["userid", "level", "valid_from", "valid_to", "is_current"]
 SEQUENCE_ORDER = ["ts", "sessionid", "iteminsession", "level"]
 
 
@@ -22,7 +23,7 @@ def refreshed_plays(staged_events: DataFrame) -> DataFrame:
     return distinct_lines(song_plays(staged_events), across_files=True)
 
 
-def _level_lines(staged_events: DataFrame) -> DataFrame:
+def level_lines(staged_events: DataFrame) -> DataFrame:
     lines = distinct_lines(staged_events, across_files=True)
     return lines.where(F.col("userid").isNotNull() & F.col("level").isin(LEVELS)).select(
         "userid", "ts", "sessionid", "iteminsession", "level")
@@ -30,7 +31,7 @@ def _level_lines(staged_events: DataFrame) -> DataFrame:
 
 def level_changes(staged_events: DataFrame) -> DataFrame:
     """Each line whose free/paid level differs from the listener's previous such line."""
-    seq = with_previous(_level_lines(staged_events), ["userid"], SEQUENCE_ORDER, "level", hour_bucket("ts"),
+    seq = with_previous(level_lines(staged_events), ["userid"], SEQUENCE_ORDER, "level", hour_bucket("ts"),
                         "from_level")
     return seq.where(F.col("from_level").isNotNull() & (F.col("from_level") != F.col("level"))).select(
         "userid", F.col("ts").alias("change_ts"), "from_level", F.col("level").alias("to_level"))
@@ -38,13 +39,13 @@ def level_changes(staged_events: DataFrame) -> DataFrame:
 
 def level_history(staged_events: DataFrame) -> DataFrame:
     """Validity intervals of each listener's level: one row per maximal run of equal levels."""
-    return history_from_level_lines(_level_lines(staged_events))
+    return history_from_level_lines(level_lines(staged_events))
 
 
 def merge_level_lines(stored_lines: DataFrame, day_events: DataFrame) -> DataFrame:
     """Add one day's free/paid lines to the stored level lines; lines already stored are not added again,
     so merging the same day twice changes nothing."""
-    day = _level_lines(day_events)
+    day = level_lines(day_events)
     fresh = day.join(stored_lines, ["userid", "ts", "sessionid", "iteminsession", "level"], "left_anti")
     return stored_lines.unionByName(fresh)
 
@@ -59,6 +60,29 @@ def history_from_level_lines(lines: DataFrame) -> DataFrame:
                                                      F.col("valid_to").isNull().alias("is_current"))
 
 
+def merge_level_history(history: DataFrame, stored_lines: DataFrame, fresh_lines: DataFrame) -> DataFrame:
+    """The stored history after ``fresh_lines``, which ``stored_lines`` holds already, arrived late or on time.
+
+    Only listeners with fresh lines can have other intervals now: theirs are built again from their lines, all
+    others are taken over.
+    """
+    touched = fresh_lines.select("userid").distinct()
+    return history.join(touched, "userid", "left_anti").unionByName(history_from_level_lines(stored_lines.join(touched, "userid", "left_semi")))
+
+
+def compare_histories(now: DataFrame, before: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row: size of history ``now``, its current paid rows, rows ``added`` to and ``removed`` from the one
+    ``before``, and rows in only one of ``now`` and ``stored``. Repeated rows count, NULL equals NULL."""
+    sides = {"n": now, "b": before, "s": stored}
+    marked = [df.select(*HISTORY, *[F.lit(int(k == side)).alias(k) for k in sides]) for side, df in sides.items()]
+    rows = marked[0].union(marked[1]).union(marked[2]).groupBy(*HISTORY).agg(*[F.sum(k).alias(k) for k in sides])
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return rows.agg(
+        total(F.col("n")).alias("intervals"), total(F.when(F.col("is_current") & (F.col("level") == "paid"), F.col("n"))).alias("paid_now"),
+        total(F.greatest(F.col("n") - F.col("b"), F.lit(0))).alias("added"), total(F.greatest(F.col("b") - F.col("n"), F.lit(0))).alias("removed"),
+        total(F.abs(F.col("n") - F.col("s"))).alias("mismatches"))
+
+
 def _smallest_first(col: str) -> Column:
     """Sort key whose largest value belongs to NULL, then to the smallest text (binary order).
 

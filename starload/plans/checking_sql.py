@@ -373,6 +373,74 @@ SELECT a.songid AS song_a, b.songid AS song_b, count(*) AS sessions
 FROM sp a JOIN sp b ON a.sessionid = b.sessionid AND a.songid < b.songid GROUP BY ALL HAVING count(*) >= 5"""
 
 # Query name -> SQL, for the queries whose result SQL states exactly.
+STATION_RIDE_TIME = """SELECT s.station_name, CAST(sum(CAST(t.trip_duration AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS total_trip_duration
+FROM (SELECT DISTINCT ON (trip_id) * FROM bike_trips) t JOIN stations s ON s.station_id = t.from_station_id
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"""
+
+EXPORT_BACKFILL_FILES = _BACKFILL.replace("{end}", "2018-11-30") + """ SELECT 'songpopularity_' || CAST(p.ds AS VARCHAR) AS folder,
+  coalesce(string_agg(coalesce(title, '') || '|' || coalesce(CAST(total_duration AS VARCHAR), '') || chr(10), '' ORDER BY rank), '') AS content,
+  CAST(strlen(content) AS BIGINT) AS size_bytes
+FROM passing p LEFT JOIN ranked r ON r.ds = p.ds AND r.rank <= 10 GROUP BY p.ds"""
+
+GATED_DAILY_RUNS = STAR + """, dates AS (SELECT DISTINCT ds AS day FROM staged_events),
+facts AS (SELECT day, count(f.ds) AS n, count(*) FILTER (WHERE year(start_time) <> 2018) AS bad_year,
+  count(*) FILTER (WHERE week(start_time) < 44 AND year(start_time) = 2018) AS bad_week
+  FROM dates LEFT JOIN daily_fact f ON f.ds <= day GROUP BY day),
+people AS (SELECT day, count(userid) AS n, count(*) FILTER (WHERE level NOT IN ('free', 'paid') AND gender NOT IN ('F', 'M')) AS bad
+  FROM dates LEFT JOIN (SELECT DISTINCT ds, userid, firstname, lastname, gender, level FROM daily_plays) u ON u.ds = day GROUP BY day),
+checks AS (SELECT day, 'songplays' AS t, 'has_rows' AS c, n AS observed FROM facts UNION ALL SELECT day, 'time', 'has_rows', n FROM facts
+  UNION ALL SELECT day, 'songplays', 'play_year', bad_year FROM facts UNION ALL SELECT day, 'time', 'time_week', bad_week FROM facts
+  UNION ALL SELECT day, 'users', 'has_rows', n FROM people UNION ALL SELECT day, 'users', 'user_domains', bad FROM people
+  UNION ALL SELECT day, 'songs', 'has_rows', (SELECT count(*) FROM songs) FROM dates
+  UNION ALL SELECT day, 'songs', 'song_duration', (SELECT count(*) FROM songs WHERE duration NOT BETWEEN 1 AND 3000) FROM dates
+  UNION ALL SELECT day, 'artists', 'has_rows', (SELECT count(*) FROM artists) FROM dates
+  UNION ALL SELECT day, 'artists', 'artist_names', (SELECT count(*) FROM artists WHERE name IS NULL) FROM dates)
+SELECT day AS ds, t AS table_name, c AS check_name, CAST(observed AS BIGINT) AS observed,
+  CASE WHEN c = 'has_rows' THEN observed >= 1 ELSE observed = 0 END AS passed,
+  bool_and(CASE WHEN c = 'has_rows' THEN observed >= 1 ELSE observed = 0 END) OVER (PARTITION BY day) AS published FROM checks"""
+
+REPAIR_UNMATCHED_PLAYS = STAR + """, missed AS (SELECT song, artist, length, count(*) AS plays
+  FROM refresh_plays p WHERE NOT EXISTS (SELECT 1 FROM staged_songs s
+  WHERE s.title = p.song AND s.artist_name = p.artist AND s.duration = p.length) GROUP BY ALL)
+SELECT song, artist, length, song_id AS songid, artist_id AS artistid, plays FROM (
+  SELECT m.*, s.song_id, s.artist_id,
+    row_number() OVER (PARTITION BY song, artist, length ORDER BY abs(length - duration), song_id, artist_id) AS rn
+  FROM missed m JOIN staged_songs s ON lower(trim(song, ' ')) = lower(trim(title, ' '))
+    AND lower(trim(artist, ' ')) = lower(trim(artist_name, ' ')) AND abs(length - duration) <= 2) WHERE rn = 1"""
+
+_EVERY_LINE = f"""WITH lines AS (SELECT {_staged_event_columns()} FROM log_events
+  UNION ALL SELECT {_staged_event_columns()} FROM offline_events)"""
+
+RESTATED_DAILY_PLAYS = _EVERY_LINE + f""", known AS (SELECT *, {_UTC_DATE} AS event_date FROM (
+  SELECT {LINE_COLS}, min(ds) AS ds FROM lines WHERE page = 'NextSong' GROUP BY ALL))
+SELECT v.event_date, v.ds, CAST(row_number() OVER (PARTITION BY v.event_date ORDER BY v.ds) AS INTEGER) AS version,
+  count(*) AS plays, count(DISTINCT userid) AS listeners, CAST(sum(coalesce(length, 0)) AS DECIMAL(28,0)) AS seconds,
+  lead(v.ds) OVER (PARTITION BY v.event_date ORDER BY v.ds) IS NULL AS is_current
+FROM (SELECT DISTINCT event_date, ds FROM known) v JOIN known k ON k.event_date = v.event_date AND k.ds <= v.ds GROUP BY v.event_date, v.ds"""
+
+USERS_SCD_DAILY = _EVERY_LINE + """, lv AS (SELECT userid, ts, sessionid, iteminsession, level, min(ds) AS ds FROM lines
+  WHERE userid IS NOT NULL AND level IN ('free', 'paid') GROUP BY ALL),
+dates AS (SELECT ds AS day, lead(ds) OVER (ORDER BY ds) AS next_day FROM (SELECT DISTINCT ds FROM lines)),
+seq AS (SELECT day, next_day, lv.*, lag(level) OVER (PARTITION BY day, userid ORDER BY ts, sessionid, iteminsession, level) AS prev
+  FROM dates JOIN lv ON lv.ds <= day),
+h AS (SELECT day, next_day, userid, level, ts AS valid_from,
+  lead(ts) OVER (PARTITION BY day, userid ORDER BY ts, sessionid, iteminsession, level) AS valid_to
+  FROM seq WHERE prev IS NULL OR prev <> level),
+change AS (SELECT day, userid, level, valid_from, valid_to, sum(n) AS n FROM (
+  SELECT day, userid, level, valid_from, valid_to, 1 AS n FROM h UNION ALL
+  SELECT next_day, userid, level, valid_from, valid_to, -1 FROM h WHERE next_day IS NOT NULL) GROUP BY ALL)
+SELECT day AS ds, (SELECT count(*) FROM h WHERE h.day = c.day) AS intervals,
+  (SELECT count(*) FROM h WHERE h.day = c.day AND level = 'paid' AND valid_to IS NULL) AS paid_now,
+  CAST(sum(greatest(n, 0)) AS BIGINT) AS added, CAST(sum(greatest(-n, 0)) AS BIGINT) AS removed, CAST(0 AS BIGINT) AS mismatches
+FROM change c GROUP BY day"""
+
+ERASE_CANCELLED_LISTENERS = STAR + """, gone AS (SELECT DISTINCT userid FROM staged_events WHERE page = 'Cancellation Confirmation' AND userid IS NOT NULL),
+held AS (SELECT 'staging_events' AS table_name, ds, userid FROM staged_events UNION ALL SELECT 'songplays', ds, userid FROM songplays
+  UNION ALL SELECT 'users', NULL, userid FROM users UNION ALL SELECT 'time', NULL, userid FROM songplays)
+SELECT table_name, ds, count(*) AS rows_before, count(*) FILTER (WHERE userid IN (FROM gone)) AS rows_erased,
+  count(*) FILTER (WHERE userid IS NULL OR userid NOT IN (FROM gone)) AS rows_left FROM held GROUP BY ALL"""
+
+
 BY_QUERY: dict[str, str] = {
     "stage_log_events": STAGE_LOG_EVENTS,
     "stage_song_catalogue": STAGE_SONG_CATALOGUE,
@@ -434,4 +502,11 @@ BY_QUERY: dict[str, str] = {
     "top_songs_per_location": TOP_SONGS_PER_LOCATION,
     "top_artists": TOP_ARTISTS,
     "co_listened_pairs": CO_LISTENED_PAIRS,
+    "station_ride_time": STATION_RIDE_TIME,
+    "export_backfill_files": EXPORT_BACKFILL_FILES,
+    "gated_daily_runs": GATED_DAILY_RUNS,
+    "repair_unmatched_plays": REPAIR_UNMATCHED_PLAYS,
+    "restated_daily_plays": RESTATED_DAILY_PLAYS,
+    "users_scd_daily": USERS_SCD_DAILY,
+    "erase_cancelled_listeners": ERASE_CANCELLED_LISTENERS,
 }

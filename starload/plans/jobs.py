@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.functions.columns import calendar_parts, guard_not_null
-from starload.operators import quality, reports, star, writers
+from starload.operators import listeners, quality, reports, star, writers
 from starload.sources.raw import LogSource, SongSource
 from starload.sources.staging import stage_events, stage_songs
 from starload.sources.validation import enforce_types, type_violations
@@ -202,6 +202,32 @@ def daily_run(
         return DailyResult(ds, error.rows, False, None)
 
 
+def reconcile_level_history(spark: SparkSession, staged: DataFrame, target: str) -> DataFrame:
+    """Merge every date's lines into a stored level history, in date order, and check it after each date.
+
+    Keeps the level lines, partitioned by date, and the history in ``target``. Per date: the size of the history
+    built at once from all lines so far, what changed in it, and its differences from the stored one (none).
+    """
+    lines_type = T.StructType([T.StructField(c, k) for c, k in (
+        ("userid", T.IntegerType()), ("ts", T.LongType()), ("sessionid", T.IntegerType()), ("iteminsession", T.IntegerType()), ("level", T.StringType()))] + [DS])
+    by_date = staged.where(F.col("userid").isNotNull() & F.col("level").isin(listeners.LEVELS)).select(lines_type.names).distinct()
+    writers.replace_partitions(by_date, target, "level_lines", lines_type)
+    lines = writers.read_table(spark, target, "level_lines", lines_type)
+    days = sorted(r.ds for r in staged.select("ds").distinct().collect())
+    until = lambda day: lines.where(F.col("ds") <= F.lit(day)).drop("ds").distinct()
+    nothing = listeners.history_from_level_lines(lines.limit(0).drop("ds"))
+    writers.replace_table_as(nothing, target, "level_history")
+    results, before = [], nothing
+    for day in days:
+        merged = listeners.merge_level_history(writers.read_table(spark, target, "level_history"), until(day), lines.where(F.col("ds") == F.lit(day)))
+        writers.replace_table_as(merged, target, "level_history")
+        now = listeners.history_from_level_lines(until(day))
+        row = listeners.compare_histories(now, before, writers.read_table(spark, target, "level_history")).first()
+        results.append((day, *row))
+        before = now
+    return spark.createDataFrame(results, "ds date, intervals long, paid_now long, added long, removed long, mismatches long")
+
+
 def _days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 

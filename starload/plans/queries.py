@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators import approx, audits, graph, listeners, models, quality, reports, star, writers
+from starload.operators import approx, audits, erasure, graph, listeners, models, quality, reports, restatements, star, writers
 from starload.operators import trips as trip_ops
 from starload.plans import jobs
 from starload.sources.raw import LogSource, SongSource, read_stations, read_trips
@@ -388,6 +388,15 @@ def unmatched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.unmatched_plays(staged_plays(spark, tables_dir), staged_songs(spark, tables_dir))
 
 
+def repair_unmatched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs meant by plays that miss the catalogue narrowly; combinations without one go to the table ``unresolved``."""
+    target = fresh_dir(spark, "repaired-plays")
+    writers.replace_table_as(audits.nearest_songs(staged_plays(spark, tables_dir), staged_songs(spark, tables_dir)), target, "unmatched")
+    found = writers.read_table(spark, target, "unmatched")
+    writers.replace_table_as(found.where("songid is null").select("song", "artist", "length", "plays"), target, "unresolved")
+    return found.where("songid is not null")
+
+
 def songplay_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.songplay_key_collisions(refreshed_songplays(spark, tables_dir))
 
@@ -396,6 +405,34 @@ def fact_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.fact_partition_counts(daily_songplays(spark, tables_dir))
 
 
+def erase_cancelled_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase everyone who cancelled from the tables of a full refresh and account for the rows."""
+    target = fresh_dir(spark, "erasure")
+    jobs.full_refresh(spark, log_source(tables_dir), song_source(tables_dir), target)
+    return erasure.erase_listeners(spark, target, cancellation_users(spark, tables_dir))
+
+
+def all_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged lines of the log and of devices that were offline."""
+    offline = LogSource(f"{tables_dir.rstrip('/')}/offline_events.parquet", casts={"sessionid": "long"})
+    return staged_events(spark, tables_dir).union(stage_events(offline.read(spark)))
+
+
+def restated_daily_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All published versions of each day's figures: all file dates but the last at once, then the last one twice."""
+    target, lines = fresh_dir(spark, "restated"), all_lines(spark, tables_dir)
+    days = sorted(r.ds for r in lines.select("ds").distinct().collect())
+    for some in (days[:-1], days[-1:], days[-1:]):
+        if some:
+            restatements.restate(spark, lines, target, some)
+    return restatements.figures_with_versions(spark, target)
+
+
+def users_scd_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconcile the level history, merged date by date, with one built at once after each date."""
+    return jobs.reconcile_level_history(spark, all_lines(spark, tables_dir), fresh_dir(spark, "reconciled"))
+
+
 # ---- listeners -------------------------------------------------------------------------------------
 
 def level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,9 +449,9 @@ def users_level_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = fresh_dir(spark, "level-history")
     lines_path, hist_path = table_path(target, "level_lines"), table_path(target, "users_level_history")
     src = log_source(tables_dir)
-    first = [FIRST_DAY + dt.timedelta(days=i) for i in range((LAST_DAY - FIRST_DAY).days)]
+    days = src.days(spark)
     empty = spark.createDataFrame([], "userid int, ts bigint, sessionid int, iteminsession int, level string")
-    batches = [first, [LAST_DAY], [LAST_DAY]]
+    batches = [days[:-1], days[-1:], days[-1:]]
     current = empty
     for i, days in enumerate(batches):
         merged = listeners.merge_level_lines(current, stage_events(src.read_days(spark, days)))
@@ -431,9 +468,9 @@ def users_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored."""
     target = fresh_dir(spark, "users-upsert")
     src = log_source(tables_dir)
-    first = [FIRST_DAY + dt.timedelta(days=i) for i in range((LAST_DAY - FIRST_DAY).days)]
+    days = src.days(spark)
     current = None
-    for i, days in enumerate([first, [LAST_DAY], [LAST_DAY]]):
+    for i, days in enumerate([days[:-1], days[-1:], days[-1:]]):
         plays = stage_events(star.song_plays(src.read_days(spark, days)))
         merged = listeners.latest_lines(plays) if current is None else listeners.merge_latest_lines(current, plays)
         out = table_path(target, f"latest_lines_v{i}")

@@ -54,11 +54,13 @@ class LogSource:
     day_template: str = DAY_TEMPLATE
     key_paths: Sequence[str] | None = None
     extra_options: dict = field(default_factory=dict)
+    casts: dict = field(default_factory=dict)  # columns that a Parquet table holds in another type, by type
 
     def read(self, spark: SparkSession, files: Sequence[str] | None = None) -> DataFrame:
         """All raw lines, or only those of the given relative file names."""
         if self.format == "table":
-            df = spark.read.schema(RAW_LOG).parquet(self.path)
+            stored = T.StructType([T.StructField(f.name, T.DataType.fromDDL(self.casts[f.name]) if f.name in self.casts else f.dataType) for f in RAW_LOG])
+            df = spark.read.schema(stored).parquet(self.path).select(*[F.col(f.name).cast(f.dataType) for f in RAW_LOG])
             if files is not None:
                 df = df.where(F.col("source_file").isin(list(files)))
             return df

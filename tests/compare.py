@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-SOURCE_TABLES = ["log_events", "song_files", "bike_trips", "stations"]
+SOURCE_TABLES = ["log_events", "offline_events", "song_files", "bike_trips", "stations"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
