@@ -2,7 +2,8 @@
 
 The standard library's parser streams a page's events into lines, one per block element. A line's ratio is
 its text length over its number of tags; it counts for nothing inside elements that are furniture by their
-name, role or class, and for more inside elements that declare themselves the article. The ratios are
+name, role or class, and for more inside elements that declare themselves the article. A class only marks
+furniture if the whole name says so, and never an element that holds nearly all of the page's text. The ratios are
 smoothed with a Gaussian along the page, and a threshold splits them into content and the rest. A declared
 article is taken or left as one region, so its short lines stay with it. Without one, the region is the
 innermost element around all content, or what lies between its first and last line if only the page holds it.
@@ -27,12 +28,14 @@ tr ul""".split())
 FURNITURE = frozenset("""aside audio button canvas datalist dialog footer form head iframe input math menu nav noscript object
 script select style svg template textarea title video""".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-#: Words of a class or id that mark furniture.
+#: Words that mark furniture in the name of a class or id, if the name has no others than these and those below.
 FURNITURE_WORDS = frozenset("""ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs
 comment comments commentlist consent cookie cookies disqus footer gdpr header login masthead menu menus modal nav navbar
 navigation newsletter notice notices notification notifications pager pagination popup promo promotion related replies reply
 respond search share sharing sidebar sidebars signup social sponsor sponsored sponsors subscribe subscription toolbar widget
 widgets""".split())
+LAYOUT_WORDS = frozenset("""area articles bar block body bottom box button buttons container content element entry form group icons inner
+item items left link links list main outer panel posts primary right secondary section slot text thread title top unit wrap wrapper""".split())
 DECLARED = frozenset(["article", "main"])
 _PAGE = frozenset(["html", "body", *DECLARED])
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -41,25 +44,29 @@ _CLOSES = {"li": ("li", "ul", "ol", "menu"), "dt": ("dd", "dt", "dl"), "dd": ("d
            "td": ("td", "th", "tr", "table"), "th": ("td", "th", "tr", "table"), "option": ("option", "select")}
 
 DECLARED_WEIGHT, THRESHOLD = 8.0, 0.25
+WHOLE_PAGE = 0.9  # an element with this share of the text is no furniture, whatever its class
 _KERNEL = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 
 
 def _is_furniture(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """By what the element is: its name, its role, or that it is hidden."""
     if tag in FURNITURE or (tag == "header" and not in_article):
         return True
-    if tag in _PAGE:
+    return tag not in _PAGE and any(
+        name == "hidden" or (name == "aria-hidden" and value == "true") or (value and (
+            (name == "role" and value.lower() in FURNITURE_ROLES)
+            or (name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value))))
+        for name, value in attrs)
+
+
+def _named_furniture(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """By the whole name of a class or id: ``share-buttons`` is furniture, ``share-price`` and ``has-sidebar`` are not."""
+    if tag in ("html", "body"):
         return False
-    for name, value in attrs:
-        if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
-        if value and name == "role" and value.lower() in FURNITURE_ROLES:
+    for name in " ".join(value for key, value in attrs if value and key in ("class", "id")).split():
+        words = {w.lower() for w in _WORD.findall(name)}
+        if words <= FURNITURE_WORDS | LAYOUT_WORDS and words & FURNITURE_WORDS - ({"header"} if in_article else set()):
             return True
-        if value and name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-            return True
-        if value and name in ("class", "id"):
-            words = {w.lower() for w in _WORD.findall(value)} & FURNITURE_WORDS
-            if words - ({"header"} if in_article else set()):
-                return True
     return False
 
 
@@ -73,6 +80,7 @@ class PageLines(HTMLParser):
         self.parts: list[str] = []
         self.path: list[tuple[str, int]] = []  # open elements, numbered
         self.paths: list[tuple[tuple[str, int], ...]] = []  # of each line
+        self.named: set[int] = set()  # elements that their class calls furniture
         self.elements = 0
         self.tags = self.regions = 0
 
@@ -108,11 +116,13 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         _, furniture, region = self.open[-1] if self.open else ("", False, 0)
-        if tag in DECLARED and not region and not furniture:
+        if tag in DECLARED and not region and not furniture and not _named_furniture(tag, attrs, False):
             self.regions += 1
             region = self.regions
         self.elements += 1
         self.path.append((tag, self.elements))
+        if _named_furniture(tag, attrs, region > 0):
+            self.named.add(self.elements)
         self.open.append((tag, furniture or _is_furniture(tag, attrs, region > 0), region))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -130,20 +140,38 @@ class PageLines(HTMLParser):
             self.parts.append(data)
 
 
-def main_text(html: str) -> str:
+    def without_named(self) -> None:
+        """Drop the lines of elements that their class calls furniture, but for those with nearly all of the text."""
+        inside = [self.named.intersection(number for _, number in path) for path in self.paths]
+        size: dict[int, int] = {}
+        for (text, _, _), marks in zip(self.lines, inside):
+            for mark in marks:
+                size[mark] = size.get(mark, 0) + len(text)
+        most = WHOLE_PAGE * sum(len(text) for text, _, _ in self.lines)
+        small = {mark for mark, n in size.items() if n < most}
+        keep = [not marks & small for marks in inside]
+        self.lines = [line for line, k in zip(self.lines, keep) if k]
+        self.paths = [path for path, k in zip(self.paths, keep) if k]
+
+
+def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The article's text: one line per block, white space collapsed, character references decoded."""
     page = PageLines()
     page.feed(html)
     page.close()
     page._end_line()
+    page.without_named()
     if not page.lines:
         return ""
     region = np.array([r for _, _, r in page.lines])
     ratio = np.array([len(text) / max(1, tags) for text, tags, _ in page.lines])
+    dense = ratio > 1  # a line with more tags than letters is no content, also next to a long paragraph
     ratio *= np.where(region > 0, DECLARED_WEIGHT, 1.0)
     weight = np.convolve(np.ones(len(ratio) + 4), _KERNEL, "same")[2:-2]
     smooth = np.convolve(np.pad(ratio, 2), _KERNEL, "same")[2:-2] / weight
-    content = smooth >= THRESHOLD * smooth.max()
+    content = (smooth >= threshold * smooth.max()) & (dense | (threshold <= 0))
+    if not content.any():
+        content = smooth == smooth.max()
     if (region > 0).any():
         content = np.isin(region, region[content & (region > 0)])
     else:  # short lines between the first and the last line of content belong to it

@@ -70,6 +70,33 @@ def test_main_text_without_furniture(frame):
     assert got == want if "article" in frame else got[-1] == want[-1] and set(got) <= set(want)
 
 
+LONG = "A long sentence of the article. " * 20
+
+
+@pytest.mark.parametrize("name", ["page has-sidebar", "research share-price", "related-work", "notice-periods", "widget", "comments"])
+def test_classes_do_not_take_the_article(name):
+    page = f"<body><div class='{name}'><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div><footer>us</footer></body>"
+    assert extraction.main_text(page).split("\n") == ["Title", LONG.strip(), LONG.strip()]
+    inside = f"<article><h1>Title</h1><div class='{name}'><p>{LONG}</p></div>" + f"<p>{LONG}</p>" * 9 + "</article>"
+    assert len(extraction.main_text(inside).split("\n")) == (10 if name in ("widget", "comments") else 11)
+
+
+def test_comments_go_also_as_articles():
+    comments = "".join(f"<article class='comment' id='c{i}'><p>{LONG}</p></article>" for i in range(3))
+    page = f"<main><article><h1>Title</h1><p>{LONG}</p></article></main>{comments}<section class='comment-list'><article>{LONG}</article></section>"
+    assert extraction.main_text(page) == "Title\n" + LONG.strip()
+
+
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div>{}</div>"])
+def test_the_ratio_of_text_to_tags_decides(frame):
+    """Lists of links and teasers that nothing marks as such go by their ratio alone."""
+    links = "".join(f"<div><i><b><a href='/{i}'>Go {i}</a></b></i></div>" for i in range(12))
+    page = frame.format(links) + frame.format(f"<h1>Title</h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p>") + frame.format(links)
+    want = ["Title", LONG.strip(), "Short.", LONG.strip()]
+    assert extraction.main_text(page).split("\n") == want
+    assert len(extraction.main_text(page, threshold=0).split("\n")) == len(want) + 24
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, "u", ""), (3, None, "plain text"), (4, "u", "<article>cut off <b>here"), (5, "u", "<script>only"), (5, "u", "<script>only")]
     got = extraction.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
