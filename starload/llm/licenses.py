@@ -10,6 +10,7 @@ least its priority is dropped, so "lesser general public license" does not also
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -93,6 +94,10 @@ OTHERS = [
     ("proprietary", "reserved", 50, r"all rights reserved"),
     ("proprietary", "confidential", 60, r"proprietary and confidential"),
 ]
+#: Names with the version joined on, which stand for themselves.
+OTHERS += [(f"{name}-{version}.0", f"{name}{joint}{version}", 75, rf"{name}{joint}{version}(?: 0)?(?: (?:only|or later))?")
+           for name, versions in {"gpl": "23", "lgpl": "23", "agpl": "3"}.items() for version in versions for joint in ("v", "")]
+OTHERS += [("lgpl-2.1", f"lgpl{joint}2", 76, rf"lgpl{joint}2 1(?: (?:only|or later))?") for joint in ("v", "")]
 #: No rule spans more words than this.
 REACH = 24
 
@@ -122,16 +127,21 @@ def _hashed(words: list[str]) -> np.ndarray:
 
 def detect(words: list[str], keywords: set[str]) -> list[tuple[str, int, int, int]]:
     """Label, first word, number of words and priority of each detection that no other one contains."""
-    text, found = " ".join(words), []
+    text = " ".join(words)
+    spaces = [i for i, c in enumerate(text) if c == " "]
+    found: dict[int, list[tuple[str, int, int, int]]] = {}  # by first word; none is longer than REACH, so few can overlap
     for rule in RULES:
         if rule.keyword in keywords:
             for m in rule.pattern.finditer(text):
-                first = text.count(" ", 0, m.start())
+                first = bisect_left(spaces, m.start())
                 last = first + m.group().count(" ")
-                if not any(a <= first and last <= a + n - 1 and p >= rule.priority for _, a, n, p in found):
-                    found = [d for d in found if not (first <= d[1] and d[1] + d[2] - 1 <= last and rule.priority >= d[3])]
-                    found.append((rule.label, first, last - first + 1, rule.priority))
-    return sorted(found, key=lambda d: (d[1], d[0]))
+                near = [d for at in range(first - REACH, last + 1) for d in found.get(at, ())]
+                if not any(a <= first and last <= a + n - 1 and p >= rule.priority for _, a, n, p in near):
+                    for d in near:
+                        if first <= d[1] and d[1] + d[2] - 1 <= last and rule.priority >= d[3]:
+                            found[d[1]].remove(d)
+                    found.setdefault(first, []).append((rule.label, first, last - first + 1, rule.priority))
+    return sorted((d for at in found.values() for d in at), key=lambda d: (d[1], d[0]))
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:

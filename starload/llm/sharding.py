@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.ordering import number_rows
@@ -43,12 +43,21 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return out
 
 
-def _as_number(rows: DataFrame, name: str) -> Column:
-    """The column as a number in its own order; a string counts by its first seven bytes, NULL comes first."""
-    if rows.schema[name].dataType.typeName() == "string":
-        head = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(F.col(name).cast("double"), F.lit(float("-inf")))
+def _with_numbers(rows: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Add ``_d0``, ``_d1`` ...: each dimension as a number in its own order, NULL first.
+
+    A string counts by the number of rows with smaller strings, so values with a common start stay apart.
+    """
+    points = rows
+    for i, name in enumerate(dimensions):
+        if rows.schema[name].dataType.typeName() == "string":
+            values = rows.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("_value")).agg(F.count("*").alias("_weight"))
+            placed = number_rows(values, "_value", total="_weight").select("_value", F.col("before").cast("double").alias("_place"))
+            points = points.join(placed, F.col(name) == F.col("_value"), "left") \
+                .withColumn(f"_d{i}", F.coalesce("_place", F.lit(-1.0))).drop("_value", "_place")
+        else:
+            points = points.withColumn(f"_d{i}", F.coalesce(F.col(name).cast("double"), F.lit(float("-inf"))))
+    return points
 
 
 def assign_shards(rows: DataFrame, dimensions: list[str], shards: int, key: list[str], size: str,
@@ -58,11 +67,12 @@ def assign_shards(rows: DataFrame, dimensions: list[str], shards: int, key: list
     ``law`` says what the cuts even out: ``rows`` gives shards whose row counts differ by one at most,
     ``bytes`` cuts at even sums of ``size``, so that shards differ by about one row's size. ``key`` orders
     rows in one cell; repeated rows take neighbouring slots. NULLs are a value of their own, before all
-    others. With fewer rows than shards some shards are empty. Pass narrow rows: they are sorted once.
+    others. With fewer rows than shards some shards are empty. Pass narrow rows: they are sorted once. Columns already
+    named ``position``, ``before``, ``curve``, ``shard`` or ``slot`` are replaced or left out.
     """
     if law not in ("rows", "bytes"):
         raise ValueError(f"law must be 'rows' or 'bytes', not {law!r}")
-    points = rows.select("*", *[_as_number(rows, d).alias(f"_d{i}") for i, d in enumerate(dimensions)])
+    points = _with_numbers(rows.drop("position", "before", "curve", "shard", "slot"), dimensions)
     steps = [k / 2**bits for k in range(1, 2**bits)]
     found = points.agg(*[F.percentile_approx(f"_d{i}", steps, 10_000) for i in range(len(dimensions))]).first()
     cuts = [np.unique(np.array(c if c is not None else [], float)) for c in found]

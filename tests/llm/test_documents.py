@@ -315,3 +315,17 @@ def test_empty_tables(spark, nothing):
                 licenses.scan_licenses(nothing), token_files.token_index(token_files.write_token_files(nothing, path, 2)),
                 sharding.assign_shards(nothing.select("doc_id", "source", "n_chars"), ["source"], 4, ["doc_id"], "n_chars")):
         assert out.count() == 0
+
+
+def test_joined_versions_and_long_runs_of_notices(spark):
+    rows = [(1, "Licensed GPLv2, LGPLv2.1 and AGPL3"), (2, "mit license apache license " * 8_000)]
+    got = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [d.label for d in got[1].detections] == ["gpl-2.0", "lgpl-2.1", "agpl-3.0"]
+    assert len(got[2].base) == 16_000 and len(got[2].detections) >= 16_000
+
+
+def test_strings_with_a_common_start_lie_apart(spark):
+    """Two sources of equal size differ in their last letter only; the curve keeps them in shards of their own."""
+    rows = [(i, f"https://corpus.example/part-{i % 2}", 1) for i in range(400)]
+    got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, source string, size int"), ["source"], 2, ["doc_id"], "size").collect()
+    assert {(r.shard, r.source[-1]) for r in got} == {(0, "0"), (1, "1")}
