@@ -335,14 +335,10 @@ def station_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trips_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all trip records into an empty trips table keyed by trip id, then load them again:
     the second load inserts nothing."""
-    target = fresh_dir(spark, "trips")
-    path = table_path(target, "trips")
-    records = trips(spark, tables_dir)
-    trip_ops.dedup_trips(records).write.mode("errorifexists").parquet(path)
-    stored = spark.read.schema(records.schema).parquet(path)
-    merged = trip_ops.merge_trips(stored, records)
-    merged.write.mode("overwrite").parquet(path + "_next")
-    return spark.read.schema(records.schema).parquet(path + "_next")
+    target, records = fresh_dir(spark, "trips"), trips(spark, tables_dir)
+    for _ in range(2):
+        trip_ops.load_trips(records, target)
+    return writers.read_table(spark, target, "trips", records.schema)
 
 
 # ---- audits ----------------------------------------------------------------------------------------
