@@ -65,14 +65,18 @@ def truncate_bytes(col: str | Column, width: int = STRING_WIDTH) -> Column:
     return F.when(F.octet_length(c) > width, cut).otherwise(c)
 
 
+def is_int_text(col: str | Column) -> Column:
+    """Whether text is decimal digits only and fits an INT."""
+    c = _c(col)
+    return c.rlike(r"^[0-9]+\z") & c.try_cast("int").isNotNull()
+
+
 def strict_int(col: str | Column, name: str) -> Column:
     """Text of decimal digits -> INT; NULL or '' -> NULL; anything else fails the job."""
     c = _c(col)
-    as_int = c.try_cast("int")
-    ok = c.rlike(r"^[0-9]+\z") & as_int.isNotNull()
     return (
         F.when(c.isNull() | (c == ""), F.lit(None).cast("int"))
-        .when(ok, as_int)
+        .when(is_int_text(c), c.try_cast("int"))
         .otherwise(F.raise_error(F.concat(F.lit(f"cannot convert {name} value '"), c, F.lit("' to INT"))).cast("int"))
     )
 

@@ -46,7 +46,11 @@ def songplays(staged_events: DataFrame, staged_songs: DataFrame, across_files: b
 
     A play with NULL userid, sessionid or ts fails the job.
     """
-    plays = distinct_lines(song_plays(staged_events), across_files)
+    return match_plays(distinct_lines(song_plays(staged_events), across_files), staged_songs)
+
+
+def match_plays(plays: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """Fact rows of plays that count as they are: one for each catalogue row that a play matches, or one without a song."""
     for column in ("userid", "sessionid", "ts"):  # as filters, so that they also run where no one reads the columns
         plays = plays.where(guard_not_null(column, column, "a play").isNotNull())
     plays = plays.select(

@@ -67,9 +67,17 @@ def partition_of(entry: str) -> str | None:
     return parts[1] if len(parts) > 1 and "=" in parts[1] else None
 
 
-def store(df: DataFrame, target: str, name: str, partitions: Sequence[str] = ()) -> list[str]:
-    """Write rows as new data of a table, in one pass, without making them part of it. Returns their entries."""
-    version, spark = f"version=v{uuid.uuid4().hex[:12]}", df.sparkSession
+def kind_of(entry: str) -> str:
+    """The kind of load that an entry's data came from; '' for a table's ordinary data."""
+    return entry.split("/")[0].removeprefix("version=").rpartition("-")[0]
+
+
+def store(df: DataFrame, target: str, name: str, partitions: Sequence[str] = (), kind: str = "") -> list[str]:
+    """Write rows as new data of a table, in one pass, without making them part of it. Returns their entries.
+
+    Data of another ``kind`` than the table's ordinary data stays apart from it, so that each can be replaced alone.
+    """
+    version, spark = f"version={kind and kind + '-'}v{uuid.uuid4().hex[:12]}", df.sparkSession
     folder = f"{table_path(target, name)}/{version}"
     df.write.partitionBy(*partitions).parquet(folder)
     return [f"{version}/{n}" for n in _names(spark, folder) if "=" in n] if partitions else [version]

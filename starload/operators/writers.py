@@ -78,13 +78,17 @@ def replace_partition(df: DataFrame, target: str, name: str, ds: dt.date, schema
     replace_partitions(df.where(F.col("ds") == F.lit(ds)), target, name, schema, [ds])
 
 
-def replace_partitions(df: DataFrame, target: str, name: str, schema: T.StructType | None = None, days: Sequence[dt.date] = ()) -> None:
-    """Replace the ``ds`` partitions that ``df`` has rows of, and those of ``days`` also without any; other dates stay."""
+def replace_partitions(df: DataFrame, target: str, name: str, schema: T.StructType | None = None, days: Sequence[dt.date] = (),
+                       kind: str = "") -> None:
+    """Replace the ``ds`` partitions that ``df`` has rows of, and those of ``days`` also without any; other dates stay.
+
+    Only data of the same ``kind`` is replaced.
+    """
     schema = schema if schema is not None else STAR_TABLES[name]
     rows = conform(df, schema, None, name).hint("rebalance", "ds")
-    added = versions.store(rows, target, name, ["ds"])
+    added = versions.store(rows, target, name, ["ds"], kind)
     gone = {versions.partition_of(e) for e in added} | {f"ds={d.isoformat()}" for d in days}
-    versions.change(df.sparkSession, target, name, added, lambda entry: versions.partition_of(entry) not in gone)
+    versions.change(df.sparkSession, target, name, added, lambda entry: versions.kind_of(entry) != kind or versions.partition_of(entry) not in gone)
 
 
 def replace_table_as(df: DataFrame, target: str, name: str) -> None:

@@ -441,7 +441,30 @@ SELECT table_name, ds, count(*) AS rows_before, count(*) FILTER (WHERE userid IN
   count(*) FILTER (WHERE userid IS NULL OR userid NOT IN (FROM gone)) AS rows_left FROM held GROUP BY ALL"""
 
 
+BIKES_OUT_PEAK = """WITH t AS (SELECT DISTINCT ON (trip_id) * FROM bike_trips), u AS (FROM t WHERE end_time > start_time),
+steps AS (SELECT start_time AS m, 1 AS d FROM u UNION ALL SELECT end_time, -1 FROM u UNION ALL
+  SELECT unnest(generate_series((SELECT date_trunc('day', min(start_time)) FROM u), (SELECT max(end_time) FROM u), INTERVAL 1 DAY)), 0),
+counts AS (SELECT m, sum(sum(d)) OVER (ORDER BY m) AS n FROM steps GROUP BY m),
+peaks AS (SELECT CAST(m AS DATE) AS day, m, n, max(n) OVER (PARTITION BY CAST(m AS DATE)) AS top FROM counts)
+SELECT day, CAST(top AS BIGINT) AS peak_trips, CAST(min(m) AS TIMESTAMP) AS peak_time FROM peaks WHERE n = top AND n > 0 GROUP BY day, top"""
+
+OFFLINE_SONGPLAYS = _LEVEL_SEQ + f""", history AS (SELECT userid, level, ts AS valid_from,
+  lead(ts) OVER (PARTITION BY userid ORDER BY ts, sessionid, iteminsession, level) AS valid_to FROM seq WHERE prev IS NULL OR prev <> level),
+sent AS (SELECT {LINE_COLS}, min(ds) AS ds FROM (SELECT {_staged_event_columns()} FROM offline_events) WHERE page = 'NextSong' GROUP BY ALL),
+levelled AS (SELECT s.* REPLACE (coalesce(h.level, s.level) AS level) FROM sent s LEFT JOIN history h
+  ON h.userid = s.userid AND valid_from <= ts AND (valid_to IS NULL OR ts < valid_to)) """ + _fact("levelled")
+
+RELEASE_STAR_TABLES = GATED_DAILY_RUNS.rpartition("SELECT day AS ds")[0] + """, verdicts AS (SELECT day,
+  bool_and(CASE WHEN c = 'has_rows' THEN observed >= 1 ELSE observed = 0 END) AS passed FROM checks GROUP BY day),
+seen AS (SELECT day, max(CASE WHEN passed THEN day END) OVER (ORDER BY day) AS release_ds FROM verdicts)
+SELECT s.day AS run_ds, n.t AS table_name, release_ds, CAST(coalesce(c.observed, 0) AS BIGINT) AS rows
+FROM seen s CROSS JOIN (VALUES ('songplays'), ('users'), ('songs'), ('artists'), ('time')) n(t)
+LEFT JOIN checks c ON c.day = release_ds AND c.t = n.t AND c.c = 'has_rows'"""
+
 BY_QUERY: dict[str, str] = {
+    "bikes_out_peak": BIKES_OUT_PEAK,
+    "offline_songplays": OFFLINE_SONGPLAYS,
+    "release_star_tables": RELEASE_STAR_TABLES,
     "stage_log_events": STAGE_LOG_EVENTS,
     "stage_song_catalogue": STAGE_SONG_CATALOGUE,
     "stage_log_day": STAGE_LOG_DAY,

@@ -137,6 +137,14 @@ def export_folder(exports: str, ds: dt.date) -> str:
     return f"{exports.rstrip('/')}/songpopularity_{ds.isoformat()}"
 
 
+def check_run(spark: SparkSession, tables: dict[str, DataFrame], target: str, ds: dt.date,
+              rules: list[quality.Rule] = quality.DEFAULT_RULES) -> list:
+    """Check the tables of one run, store the results in ``check_results`` under its date, then raise if any check failed."""
+    report = quality.run_checks(tables, rules).withColumn("ds", F.lit(ds))
+    writers.replace_partition(report, target, "check_results", ds, CHECK_RESULTS)
+    return quality.enforce(writers.read_table(spark, target, "check_results", CHECK_RESULTS).where(F.col("ds") == F.lit(ds)))
+
+
 def gated_run(
     spark: SparkSession,
     logs: LogSource,
@@ -150,10 +158,7 @@ def gated_run(
     The checks' results are stored in ``check_results`` under the run's date before they are judged. A failed check
     ends the run with ``QualityError``, which names every one of them; report table and exports stay as they were.
     """
-    tables = load_day(spark, logs, target, ds)
-    report = quality.run_checks(tables, rules).withColumn("ds", F.lit(ds))
-    writers.replace_partition(report, target, "check_results", ds, CHECK_RESULTS)
-    rows = quality.enforce(writers.read_table(spark, target, "check_results", CHECK_RESULTS).where(F.col("ds") == F.lit(ds)))
+    rows = check_run(spark, load_day(spark, logs, target, ds), target, ds, rules)
     return DailyResult(ds, rows, True, publish_report(spark, target, exports, ds))
 
 
@@ -271,20 +276,29 @@ def backfill(
 
 
 def cumulative_top_titles(fact: DataFrame, songs: DataFrame, start: dt.date, end: dt.date, k: int = 10) -> DataFrame:
-    """For each day D in start..end, the top k titles by total duration over fact partitions <= D.
+    """For each day D in start..end, the top k titles by total duration over fact partitions <= D."""
+    return top_titles(title_days(fact, songs), start, end, k)
+
+
+def title_days(fact: DataFrame, songs: DataFrame) -> DataFrame:
+    """Duration played per file date and title: ``ds``, ``title``, ``day_total``."""
+    rounded = F.round(F.col("duration"), 2)
+    per_song = (fact.where(F.col("songid").isNotNull())
+                .groupBy("ds", "songid").agg(F.count(F.lit(1)).alias("plays")))
+    return (per_song.join(songs.select("songid", "title", "duration"), "songid")
+            .groupBy("ds", "title")
+            .agg(F.sum(F.col("plays").cast("decimal(20,0)") * rounded).alias("day_total")))
+
+
+def top_titles(daily: DataFrame, start: dt.date, end: dt.date, k: int = 10) -> DataFrame:
+    """For each day D in start..end, the top k titles by the sum of their day totals up to D.
 
     Totals never fall, so a title that is among the top k on some day was so already on the day its total last
     changed. It is enough to rank each day's changed titles, carry their k best forward until they change again,
     and rank these once more: at most k rows per day, not one per title. Titles without any known duration rank
     first and are all kept, because they may drop out again.
     """
-    rounded = F.round(F.col("duration"), 2)
     result_type = T.DecimalType(29, 0)
-    per_song = (fact.where(F.col("songid").isNotNull())
-                .groupBy("ds", "songid").agg(F.count(F.lit(1)).alias("plays")))
-    daily = (per_song.join(songs.select("songid", "title", "duration"), "songid")
-             .groupBy("ds", "title")
-             .agg(F.sum(F.col("plays").cast("decimal(20,0)") * rounded).alias("day_total")))
     by_title = Window.partitionBy("title").orderBy("ds")
     running = (daily
                .withColumn("total_duration", F.sum("day_total").over(by_title.rowsBetween(Window.unboundedPreceding, 0)).cast(result_type))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starload.operators import approx, audits, erasure, graph, listeners, models, quality, reports, restatements, star, writers
 from starload.operators import trips as trip_ops
-from starload.plans import jobs
+from starload.plans import deliveries, jobs, releases
 from starload.sources.raw import LogSource, SongSource, read_stations, read_trips
 from starload.sources import validation
 from starload.sources.staging import stage_events, stage_songs
@@ -180,6 +180,13 @@ def gated_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.check_results(spark, target)
 
 
+def release_star_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every date that has a log file as a checked release, and tell what readers see after each."""
+    logs = log_source(tables_dir)
+    days = [d for d in logs.days(spark) if FIRST_DAY <= d <= LAST_DAY]
+    return releases.release_days(spark, logs, song_source(tables_dir), fresh_dir(spark, "releases"), days)
+
+
 def export_popularity(spark: SparkSession, tables_dir: str, ds: dt.date = RUN_DATE) -> DataFrame:
     """Export the popularity report of a full refresh for ``ds`` and return the written lines."""
     target = fresh_dir(spark, "export")
@@ -307,6 +314,10 @@ def location_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_ops.location_traffic(trips(spark, tables_dir), stations(spark, tables_dir))
 
 
+def bikes_out_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_ops.trips_under_way_peak(trips(spark, tables_dir))
+
+
 def popular_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_ops.popular_routes(trips(spark, tables_dir))
 
@@ -408,10 +419,22 @@ def erase_cancelled_listeners(spark: SparkSession, tables_dir: str) -> DataFrame
     return erasure.erase_listeners(spark, target, cancellation_users(spark, tables_dir))
 
 
+def offline_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines of devices that were offline; their session ids are stored as 64-bit numbers."""
+    return LogSource(f"{tables_dir.rstrip('/')}/offline_events.parquet", casts={"sessionid": "long"}).read(spark)
+
+
 def all_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged lines of the log and of devices that were offline."""
-    offline = LogSource(f"{tables_dir.rstrip('/')}/offline_events.parquet", casts={"sessionid": "long"})
-    return staged_events(spark, tables_dir).union(stage_events(offline.read(spark)))
+    return staged_events(spark, tables_dir).union(stage_events(offline_log(spark, tables_dir)))
+
+
+def offline_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the plays of offline devices to the songplays of a full refresh and return the added rows."""
+    target = fresh_dir(spark, "offline")
+    jobs.full_refresh(spark, log_source(tables_dir), song_source(tables_dir), target)
+    levels = listeners.level_history(writers.read_table(spark, target, "staging_events"))
+    return deliveries.load_offline_plays(spark, offline_log(spark, tables_dir), levels, target)
 
 
 def restated_daily_plays(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,22 +129,48 @@ def read_json_lines(
     keys bind by name. With ``stream`` the rows come from files as they arrive in one folder.
     """
     reader = spark.readStream if stream else spark.read
+    parsed = _parsed_lines(reader.options(**(options or {})).text(paths), root).where("line <> ''")
+    failed = F.raise_error(F.concat(F.lit("malformed JSON line in "), "source_file", F.lit(": "), F.substring("line", 1, 200))).cast("boolean")
+    sound = parsed.where(F.when(F.col("whole"), F.lit(True)).otherwise(failed))
+    return sound.select("source_file", *[_from_text(text, f) for text, f in _values(schema, key_paths)])
+
+
+def sort_json_lines(lines: DataFrame, schema: T.StructType, root: str, key_paths: Sequence[str] | None = None,
+                    convertible: Callable[[str, Column], Column] = lambda column, text: F.lit(True)) -> DataFrame:
+    """Text lines of JSON files, each with its values in ``schema``'s columns, its ``text`` unchanged and a ``reason``.
+
+    The reason is 'malformed' unless the line is exactly one object (a blank line isn't), 'unconvertible' if a value
+    does not fit its column or ``convertible(column, value)`` is not true for it, and NULL for a sound line.
+    """
+    parsed, fits, columns = _parsed_lines(lines, root), F.lit(True), []
+    for text, f in _values(schema, key_paths):
+        value = text if isinstance(f.dataType, T.StringType) else F.nullif(text, F.lit("")).try_cast(f.dataType)
+        fits &= F.coalesce(text, F.lit("")).isin("") | F.coalesce(value.isNotNull() & convertible(f.name, value), F.lit(False))
+        columns.append(value.alias(f.name))
+    reason = F.when(~F.col("whole"), "malformed").when(~fits, "unconvertible")
+    return parsed.select("source_file", *columns, F.col("value").alias("text"), reason.alias("reason"))
+
+
+def _values(schema: T.StructType, key_paths: Sequence[str] | None) -> list[tuple[Column, T.StructField]]:
+    """Each data column with its value, as text, in a parsed line."""
     data_fields = [f for f in schema.fields if f.name != "source_file"]
     key_paths = key_paths if key_paths is not None else [f"$['{f.name}']" for f in data_fields]
     if len(key_paths) != len(data_fields):
         raise ValueError(f"{len(key_paths)} JSON paths for {len(data_fields)} columns")
+    return [(F.try_variant_get("json", "$[0]" + path[1:], "string"), f) for path, f in zip(key_paths, data_fields)]
+
+
+def _parsed_lines(text: DataFrame, root: str) -> DataFrame:
+    """Lines with the file they stand in, below ``root``, their parsed ``json`` and whether they are one ``whole`` object."""
     bare_root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", root.rstrip("/")).lstrip("/")
     rel = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + re.escape(bare_root) + "/", "")
-    lines = reader.options(**(options or {})).text(paths).select(rel.alias("source_file"), F.trim("value", F.lit(" \t\r")).alias("line"))
+    lines = text.select(rel.alias("source_file"), "value", F.trim("value", F.lit(" \t\r")).alias("line"))
     # The parser stops after the first value and ignores the rest. So each line is parsed as the first element of an
     # array that ends in the line's own hash: only if nothing follows the line's one value is the hash the second element.
     mark = F.xxhash64("line")
-    parsed = lines.where("line <> ''").withColumn("json", F.try_parse_json(F.concat(F.lit("["), "line", F.lit(","), mark.cast("string"), F.lit("]"))))
+    parsed = lines.withColumn("json", F.try_parse_json(F.concat(F.lit("["), "line", F.lit(","), mark.cast("string"), F.lit("]"))))
     whole = F.col("line").startswith("{") & F.coalesce(F.try_variant_get("json", "$[1]", "bigint") == mark, F.lit(False))
-    failed = F.raise_error(F.concat(F.lit("malformed JSON line in "), "source_file", F.lit(": "), F.substring("line", 1, 200))).cast("boolean")
-    sound = parsed.where(F.when(whole, F.lit(True)).otherwise(failed))
-    return sound.select("source_file", *[
-        _from_text(F.try_variant_get("json", "$[0]" + path[1:], "string"), f) for path, f in zip(key_paths, data_fields)])
+    return parsed.withColumn("whole", whole)
 
 
 def _from_text(c: Column, f: T.StructField) -> Column:

@@ -26,7 +26,7 @@ def test_query_matches_sql(spark, sf_small, con_small, name):
 ODD_SAFE = ["stage_song_catalogue", "dim_users", "dim_songs", "dim_artists", "log_file_manifest",
             "type_violations", "truncated_values", "late_lines_by_lag", "duplicate_lines_per_file",
             "catalogue_duplicates", "artist_variants", "title_collisions", "location_traffic", "popular_routes",
-            "station_daily_balance", "trip_duration_stats", "station_name_changes", "trips_dedup",
+            "station_daily_balance", "bikes_out_peak", "trip_duration_stats", "station_name_changes", "trips_dedup",
             "daily_active_users", "page_funnel", "session_summary", "plays_rollup_level_gender", "level_changes",
             "cancellation_users"]
 
