@@ -125,11 +125,12 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     Words are runs of digits, ASCII letters (case ignored) and non-ASCII characters. ``matches`` lists every
     longest verbatim match of at least a window: the item, the first word in it, the first word in the
     document, the number of words. ``n_hit`` counts the document's words inside any match. NULL and empty
-    texts have no words and no matches; items without words match nothing. Repeated rows are each answered.
+    texts have no words and no matches; items without words match nothing. Items without an id are searched like all
+    others, and their matches have a NULL ``item_id``. Repeated rows are each answered.
     Columns of ``documents`` named like the three results are replaced.
     """
     spark = documents.sparkSession
-    items = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
+    items = benchmark.select("item_id", "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = 1 + size // BLOCK_BYTES
     base = documents.drop("n_words", "n_hit", "matches")
@@ -149,18 +150,19 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
                 old = rows.column("matches")
                 have, ends_ = old.flatten(), np.diff(old.offsets.to_numpy())
                 text = np.concatenate([np.repeat(np.arange(len(texts)), ends_), text])
-                ids = np.array(block.value.ids, np.int64)[item]
-                new = [np.concatenate([have.field(i).to_numpy(zero_copy_only=False), x])
-                       for i, x in enumerate([ids, place, word, count])]
-                order = np.lexsort((new[0], new[2], text))
-                text, new = text[order], [x[order].astype(np.int64) for x in new]
+                ids = pa.array(block.value.ids, pa.int64())
+                no_id = np.concatenate([have.field(0).is_null(), ids.is_null().to_numpy(zero_copy_only=False)[item]]).astype(bool)
+                new = [np.concatenate([have.field(i).fill_null(0).to_numpy(zero_copy_only=False), x])
+                       for i, x in enumerate([ids.fill_null(0).to_numpy(zero_copy_only=False)[item], place, word, count])]
+                order = np.lexsort((new[0], no_id, new[2], text))
+                text, no_id, new = text[order], no_id[order], [x[order].astype(np.int64) for x in new]
                 edge = np.zeros(len(starts) + 1, np.int64)
                 np.add.at(edge, ptr[text] + new[2], 1)
                 np.add.at(edge, ptr[text] + new[2] + new[3], -1)
                 hit = np.bincount(owners(ptr)[np.cumsum(edge[:-1]) > 0], minlength=len(texts))
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)),
-                    pa.StructArray.from_arrays([pa.array(x) for x in new], fields=list(MATCH)))
+                    pa.StructArray.from_arrays([pa.array(new[0], mask=no_id), *map(pa.array, new[1:])], fields=list(MATCH)))
                 made = {"n_words": pa.array(np.diff(ptr)), "n_hit": pa.array(hit), "matches": lists}
                 names = rows.schema.names
                 yield pa.RecordBatch.from_arrays([made.get(c, rows.column(i)) for i, c in enumerate(names)], names=names)

@@ -116,9 +116,12 @@ def rated_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
-    """Words of each document inside verbatim 13-word passages of benchmark items, and whether they are too many."""
+    """Words of each document inside verbatim 13-word passages of benchmark items, and whether they are too many.
+
+    Passages of items without an id count as hit, but only items with one are listed and counted.
+    """
     found = decontamination.benchmark_matches(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), window=13)
-    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string"))))
+    items = F.array_sort(F.array_distinct(F.array_compact(F.transform("matches", lambda m: m["item_id"].cast("string")))))
     return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("bigint").alias("n_items"),
                         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
                         decontamination.contaminated().alias("contaminated"))

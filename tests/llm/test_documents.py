@@ -158,13 +158,13 @@ def test_benchmark_matches_equal_a_search(spark, corpus):
     docs = texts(corpus)
     long = docs[22]  # also in a near copy and in a text of two
     items = [(1, " ".join(long.split()[3:40])), (2, long[:90].replace("ka", "KA")), (3, "two words"), (4, None), (5, "..."), (6, "na na"),
-             (7, " ".join(long.split()[3:40])), (None, "one")]
+             (7, " ".join(long.split()[3:40])), (None, " ".join(long.split()[60:90])), (None, None)]
     found = decontamination.benchmark_matches(corpus.withColumn("n_hit", F.lit("clash")), spark.createDataFrame(items, "item_id long, text string"))
     total = 0
     for r in found.collect():
         w, hit, ids = ALNUM.findall(docs[r.doc_id].translate(LOWER)), set(), set()
         for item, text in items:
-            v = ALNUM.findall((text or "").translate(LOWER)) if item else []
+            v = ALNUM.findall((text or "").translate(LOWER))
             n = min(13, len(v))
             for j in range(len(v) - n + 1 if v else 0):
                 for i in range(len(w) - n + 1):
@@ -173,14 +173,14 @@ def test_benchmark_matches_equal_a_search(spark, corpus):
                         ids.add(item)
         assert (r.n_words, r.n_hit, {m.item_id for m in r.matches}) == (len(w), len(hit), ids)
         for m in r.matches:
-            v = ALNUM.findall(dict(items)[m.item_id].translate(LOWER))
+            v = ALNUM.findall(dict(items[:-1])[m.item_id].translate(LOWER))
             assert w[m.word : m.word + m.n_words] == v[m.item_word : m.item_word + m.n_words]
         total += len(ids)
     assert total > 6
 
 
 def test_benchmark_in_blocks_gives_the_same(spark, corpus, monkeypatch):
-    items = spark.createDataFrame([(i, t) for i, t in texts(corpus).items() if i % 5 == 0], "item_id long, text string")
+    items = spark.createDataFrame([(i if i % 15 else None, t) for i, t in texts(corpus).items() if i % 5 == 0], "item_id long, text string")
     once = decontamination.benchmark_matches(corpus, items).orderBy("doc_id").collect()
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 60_000)
     assert decontamination.benchmark_matches(corpus, items).orderBy("doc_id").collect() == once
