@@ -164,7 +164,7 @@ STAR_TABLES: dict[str, T.StructType] = {
 }
 
 # Partition column of each table that has one. The files of ``time`` lie by date as well, though it has no such column.
-PARTITION_COLUMNS: dict[str, list[str]] = {"songplays": ["ds"], "time": ["ds"], "check_results": ["ds"]}
+PARTITION_COLUMNS: dict[str, list[str]] = {"offline_lines": ["ds"], "songplays": ["ds"], "time": ["ds"], "check_results": ["ds"]}
 
 
 def string_widths(schema: T.StructType) -> dict[str, int]:

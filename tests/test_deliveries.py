@@ -68,6 +68,7 @@ def test_offline_plays_do_not_depend_on_how_files_are_loaded(spark, scratch, sou
     for name in ("songplays", "time"):
         assert table(spark, f"{scratch}/daily", name) == table(spark, f"{scratch}/once", name)
     erasure.erase_listeners(spark, f"{scratch}/once", spark.createDataFrame([(8,)], "userid int"))
+    deliveries.load_offline_plays(spark, raw.where("userid = '1'"), levels, f"{scratch}/once")  # brings nothing back
     jobs.load_day(spark, logs, f"{scratch}/once", DAYS[2])  # replaces the log's rows of that date only
     assert writers.read_table(spark, f"{scratch}/once", "songplays").count() == len(before) + len(added) - 1
 
