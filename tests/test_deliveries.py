@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starload.operators import erasure, listeners, quality, trips, versions, writers
 from starload.plans import deliveries, jobs, releases
 from starload.schemas import RAW_LOG, RAW_SONGS
-from starload.sources.raw import LogSource, SongSource
+from starload.sources.raw import LogSource, SongSource, read_json_lines, sort_json_lines
 from starload.streaming import charts
 from tests.test_pipeline_edges import SONGS, line
 from tests.test_repeated_runs import DAYS, play
@@ -154,3 +154,12 @@ def test_chart_changes_do_not_depend_on_batches(spark, scratch):
         for size in (1, 2):
             got = charts.chart_changes(spark, f"{scratch}/incoming", scratch, f"{scratch}/out{size}", f"{scratch}/state{size}", k=2, files_per_batch=size)
             assert {(r.ds.day, r.title, r.previous_rank, r.rank, int(r.total_duration)) for r in got.collect()} == {w for w in want if w[0] <= part[-1]}
+
+
+def test_json_lines_are_parsed_once_however_often_they_are_filtered(spark, scratch):
+    spark.createDataFrame([("{}",)], "value string").write.text(f"{scratch}/log_data")
+    text = spark.read.text(f"{scratch}/log_data")
+    sound = sort_json_lines(text, RAW_LOG, scratch).where("reason is null and page = 'NextSong'")
+    loaded = read_json_lines(spark, f"{scratch}/log_data", RAW_LOG, scratch).where("page = 'NextSong'")
+    for lines in (sound, loaded):
+        assert lines._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
