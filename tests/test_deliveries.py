@@ -8,6 +8,7 @@ import os
 import random
 import shutil
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from starload.plans import deliveries, jobs, releases
 from starload.schemas import RAW_LOG, RAW_SONGS
 from starload.sources.raw import LogSource, SongSource, read_json_lines, sort_json_lines
 from starload.streaming import charts
+from starload.streaming.jobs import _link_when_complete
 from tests.test_pipeline_edges import SONGS, line
 from tests.test_repeated_runs import DAYS, play
 
@@ -163,3 +165,12 @@ def test_json_lines_are_parsed_once_however_often_they_are_filtered(spark, scrat
     loaded = read_json_lines(spark, f"{scratch}/log_data", RAW_LOG, scratch).where("page = 'NextSong'")
     for lines in (sound, loaded):
         assert lines._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_listeners_without_a_finished_upgrade_give_no_table(spark):
+    class State:
+        exists = False
+        getCurrentWatermarkMs = lambda self: 0
+        update = setTimeoutTimestamp = lambda self, value: None
+    rows = pd.DataFrame({"ts": [5, 9], "upgrade": [False, True], "line": ["a", "b"]})
+    assert list(_link_when_complete(10)(("1",), iter([rows]), State())) == []
