@@ -16,6 +16,7 @@ from starload.operators import erasure, listeners, quality, trips, versions, wri
 from starload.plans import deliveries, jobs, releases
 from starload.schemas import RAW_LOG, RAW_SONGS
 from starload.sources.raw import LogSource, SongSource, read_json_lines, sort_json_lines
+from starload.sources.staging import stage_events
 from starload.streaming import charts
 from starload.streaming.jobs import _link_when_complete
 from tests.test_pipeline_edges import SONGS, line
@@ -174,3 +175,10 @@ def test_listeners_without_a_finished_upgrade_give_no_table(spark):
         update = setTimeoutTimestamp = lambda self, value: None
     rows = pd.DataFrame({"ts": [5, 9], "upgrade": [False, True], "line": ["a", "b"]})
     assert list(_link_when_complete(10)(("1",), iter([rows]), State())) == []
+
+
+def test_reconciling_keeps_a_line_sent_again_once(spark, scratch):
+    rows = [line(f"2018-11-0{day}-events.json", 1541030400000, 1, "1", "free", "Home", None, None, None) for day in (1, 2)]
+    found = jobs.reconcile_level_history(spark, stage_events(spark.createDataFrame(rows, RAW_LOG)), scratch).orderBy("ds").collect()
+    assert [tuple(r)[1:] for r in found] == [(1, 0, 1, 0, 0), (1, 0, 0, 0, 0)]
+    assert spark.read.parquet(f"{scratch}/level_lines/version=*").count() == 1
