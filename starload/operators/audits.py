@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.columns import epoch_ms_to_timestamp, epoch_ms_utc_date, file_date
-from starload.operators.star import PLAY_PAGE, distinct_lines, song_plays
+from starload.operators.star import PLAY_PAGE, missed_plays
 from starload.schemas import RAW_LOG
 
 RAW_LINE_COLUMNS = [f.name for f in RAW_LOG.fields if f.name != "source_file"]
@@ -79,15 +79,6 @@ def title_collisions(staged_songs: DataFrame) -> DataFrame:
     ).where(F.col("songs") >= 2))
 
 
-def missed_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
-    """Plays, de-duplicated across files, that match no catalogue row on title, artist and length."""
-    plays = distinct_lines(song_plays(staged_events), across_files=True)
-    cat = staged_songs.select(F.col("title").alias("_t"), F.col("artist_name").alias("_a"),
-                              F.col("duration").alias("_d"))
-    cond = (plays["song"] == cat["_t"]) & (plays["artist"] == cat["_a"]) & (plays["length"] == cat["_d"])
-    return plays.join(cat, cond, "left_anti")
-
-
 def unmatched_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
     """(song, artist) of plays that match no catalogue row on title, artist and length, with counts."""
     return missed_plays(staged_events, staged_songs).groupBy("song", "artist").agg(

@@ -20,3 +20,8 @@ def log(spark):
 def test_plays_move_once_to_be_deduplicated_and_matched(spark):
     text = plan(star.songplays(stage_events(log(spark)), stage_songs(spark.createDataFrame(SONGS, RAW_SONGS)), across_files=True))
     assert text.count("Exchange") == 2 and "SortMergeJoin" not in text  # the plays and the catalogue
+
+
+def test_missed_plays_move_once(spark):
+    text = plan(star.missed_plays(stage_events(log(spark)), stage_songs(spark.createDataFrame(SONGS, RAW_SONGS))))
+    assert text.count("Exchange") == 2 and "SortMergeJoin" not in text
