@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.columns import epoch_ms_to_timestamp, epoch_ms_utc_date, file_date
-from starload.operators.star import PLAY_PAGE, missed_plays
+from starload.operators.star import PLAY_PAGE, line_digest, missed_plays
 from starload.schemas import RAW_LOG
 
 RAW_LINE_COLUMNS = [f.name for f in RAW_LOG.fields if f.name != "source_file"]
@@ -40,12 +40,13 @@ def late_lines_by_lag(raw_log: DataFrame) -> DataFrame:
 def duplicate_lines_per_file(raw_log: DataFrame) -> DataFrame:
     """Per file: lines, distinct lines, and distinct lines already carried by an earlier-dated file.
 
-    Lines are first counted per (line, file), so each window group holds one row per file carrying
-    that line, however often it repeats.
+    Only a digest of each line moves, and only once: lines are counted per (line, file), then compared between files
+    where they are. So each window group holds one row per file carrying that line, however often it repeats.
     """
-    per_file = raw_log.groupBy("source_file", *RAW_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    lines = raw_log.select("source_file", line_digest(*RAW_LINE_COLUMNS).alias("line")).repartition("line")
+    per_file = lines.groupBy("source_file", "line").agg(F.count(F.lit(1)).alias("copies"))
     per_file = per_file.withColumn("ds", file_date("source_file"))
-    first = F.min("ds").over(Window.partitionBy(*RAW_LINE_COLUMNS))
+    first = F.min("ds").over(Window.partitionBy("line"))
     flagged = per_file.withColumn("first_ds", first)
     return flagged.groupBy("source_file").agg(
         F.sum("copies").alias("lines"),

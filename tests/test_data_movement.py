@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starload.operators import star
+from starload.operators import audits, star
 from starload.schemas import RAW_LOG, RAW_SONGS
 from starload.sources.staging import stage_events, stage_songs
 from tests.test_pipeline_edges import SONGS
@@ -17,6 +17,10 @@ def log(spark):
     return spark.createDataFrame([play(1, "1"), play(2, "1"), play(2, "2")], RAW_LOG)
 
 
+def test_repeated_lines_are_found_by_digest(spark):
+    assert not [x for x in plan(audits.duplicate_lines_per_file(log(spark))).splitlines() if "Exchange" in x and "artist" in x]
+
+
 def test_plays_move_once_to_be_deduplicated_and_matched(spark):
     text = plan(star.songplays(stage_events(log(spark)), stage_songs(spark.createDataFrame(SONGS, RAW_SONGS)), across_files=True))
     assert text.count("Exchange") == 2 and "SortMergeJoin" not in text  # the plays and the catalogue
