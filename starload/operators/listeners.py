@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starload.functions.columns import epoch_ms_to_timestamp, epoch_ms_utc_date
 from starload.operators.reports import top_k_per_group
 from starload.operators.sequences import hour_bucket, with_previous
-from starload.operators.star import PLAY_PAGE, distinct_lines, song_plays
+from starload.operators.star import LINE_COLUMNS, PLAY_PAGE, distinct_lines, line_digest, song_plays
 
 LEVELS = ["free", "paid"]  # the two subscription levels tracked by level histories
 HISTORY = ["userid", "level", "valid_from", "valid_to", "is_current"]
@@ -111,16 +111,27 @@ def latest_user_rows(plays: DataFrame) -> DataFrame:
     return best.select("userid", *[f"u.{c}" for c in USER_COLUMNS], "u.recency")
 
 
+def _identified(plays: DataFrame) -> DataFrame:
+    """What the users table needs of each play, and a digest of the whole ``line`` to tell plays apart."""
+    return plays.where(F.col("userid").isNotNull()).select(
+        "userid", "ts", "iteminsession", "firstname", "lastname", "gender", "level", line_digest(*LINE_COLUMNS).alias("line"), "ds")
+
+
+def _last_of_each(lines: DataFrame) -> DataFrame:
+    last = lines.groupBy("userid").agg(F.max("ts").alias("ts"))
+    found = lines.join(last, ["userid", "ts"], "left_semi")
+    return found.groupBy(*[c for c in lines.columns if c != "ds"]).agg(F.min("ds").alias("ds"))
+
+
 def latest_lines(plays: DataFrame) -> DataFrame:
     """Per listener, the distinct plays at the greatest ts, each with the earliest ds that carried it."""
-    last = plays.where(F.col("userid").isNotNull()).groupBy("userid").agg(F.max("ts").alias("ts"))
-    return distinct_lines(plays.join(last, ["userid", "ts"], "left_semi"), across_files=True)
+    return _last_of_each(_identified(plays))
 
 
 def merge_latest_lines(stored: DataFrame, day_plays: DataFrame) -> DataFrame:
     """Bring the stored ``latest_lines`` up to date with a day's plays; ``latest_user_rows`` of them is the
     users table. A line sent again keeps its first ds, so merging a day twice is a no-op."""
-    return latest_lines(stored.unionByName(day_plays))
+    return _last_of_each(stored.unionByName(_identified(day_plays)))
 
 
 FUNNEL = ["Home", "NextSong", "Upgrade", "Submit Upgrade"]  # pages of the upgrade funnel, in order

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starload.operators import audits, star
+from starload.operators import audits, listeners, star
 from starload.schemas import RAW_LOG, RAW_SONGS
 from starload.sources.staging import stage_events, stage_songs
 from tests.test_pipeline_edges import SONGS
@@ -29,3 +29,7 @@ def test_plays_move_once_to_be_deduplicated_and_matched(spark):
 def test_missed_plays_move_once(spark):
     text = plan(star.missed_plays(stage_events(log(spark)), stage_songs(spark.createDataFrame(SONGS, RAW_SONGS))))
     assert text.count("Exchange") == 2 and "SortMergeJoin" not in text
+
+
+def test_latest_lines_hold_only_what_users_need(spark):
+    assert not {"useragent", "song", "location"} & set(listeners.latest_lines(stage_events(log(spark))).columns)
