@@ -165,7 +165,7 @@ def test_json_lines_are_parsed_once_however_often_they_are_filtered(spark, scrat
     sound = sort_json_lines(text, RAW_LOG, scratch).where("reason is null and page = 'NextSong'")
     loaded = read_json_lines(spark, f"{scratch}/log_data", RAW_LOG, scratch).where("page = 'NextSong'")
     for lines in (sound, loaded):
-        assert lines._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+        assert lines._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
 
 
 def test_listeners_without_a_finished_upgrade_give_no_table(spark):
