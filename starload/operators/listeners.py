@@ -24,9 +24,9 @@ def refreshed_plays(staged_events: DataFrame) -> DataFrame:
 
 
 def level_lines(staged_events: DataFrame) -> DataFrame:
-    lines = distinct_lines(staged_events, across_files=True)
-    return lines.where(F.col("userid").isNotNull() & F.col("level").isin(LEVELS)).select(
-        "userid", "ts", "sessionid", "iteminsession", "level")
+    """What level histories need of the lines, once each: a repeat has the same level at the same place in the sequence."""
+    return staged_events.where(F.col("userid").isNotNull() & F.col("level").isin(LEVELS)).select(
+        "userid", "ts", "sessionid", "iteminsession", "level").distinct()
 
 
 def level_changes(staged_events: DataFrame) -> DataFrame:

@@ -31,5 +31,9 @@ def test_missed_plays_move_once(spark):
     assert text.count("Exchange") == 2 and "SortMergeJoin" not in text
 
 
+def test_level_lines_leave_other_columns_behind(spark):
+    assert "artist" not in plan(listeners.level_lines(stage_events(log(spark)))).split("Exchange")[0]
+
+
 def test_latest_lines_hold_only_what_users_need(spark):
     assert not {"useragent", "song", "location"} & set(listeners.latest_lines(stage_events(log(spark))).columns)
