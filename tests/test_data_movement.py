@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from starload.operators import audits, listeners, star
+from pyspark.sql import functions as F
+
+from starload.operators import audits, erasure, listeners, star
+from starload.plans import jobs
 from starload.schemas import RAW_LOG, RAW_SONGS
+from starload.sources.raw import LogSource, SongSource
 from starload.sources.staging import stage_events, stage_songs
 from tests.test_pipeline_edges import SONGS
 from tests.test_repeated_runs import play
@@ -37,3 +41,19 @@ def test_level_lines_leave_other_columns_behind(spark):
 
 def test_latest_lines_hold_only_what_users_need(spark):
     assert not {"useragent", "song", "location"} & set(listeners.latest_lines(stage_events(log(spark))).columns)
+
+
+def test_erasure_finds_its_listeners_once(spark, scratch):
+    log(spark).write.parquet(f"{scratch}/log")
+    spark.createDataFrame(SONGS, RAW_SONGS).write.parquet(f"{scratch}/songs")
+    jobs.full_refresh(spark, LogSource(f"{scratch}/log"), SongSource(f"{scratch}/songs"), f"{scratch}/wh")
+    found = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(userid):
+        found.add(1)
+        return userid
+
+    gone = spark.range(1).select(counted(F.lit(1)).alias("userid"))
+    erasure.erase_listeners(spark, f"{scratch}/wh", gone).collect()
+    assert found.value <= 2  # a filter may call it again for the same row
