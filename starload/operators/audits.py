@@ -82,7 +82,7 @@ def title_collisions(staged_songs: DataFrame) -> DataFrame:
 
 def unmatched_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
     """(song, artist) of plays that match no catalogue row on title, artist and length, with counts."""
-    return missed_plays(staged_events, staged_songs).groupBy("song", "artist").agg(
+    return missed_plays(staged_events, staged_songs, ["song", "artist", "userid"]).groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("userid").alias("listeners"))
 
 
@@ -93,7 +93,7 @@ def nearest_songs(staged_events: DataFrame, staged_songs: DataFrame, seconds: in
     smallest difference wins, then the smallest song and artist id. Lengths are whole seconds, so every catalogue row
     offers itself under each length within reach, and the range becomes a plain join on three equal values.
     """
-    missed = missed_plays(staged_events, staged_songs).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
+    missed = missed_plays(staged_events, staged_songs, ["song", "artist", "length"]).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
     plain = lambda c: F.lower(F.trim(F.col(c)))
     offers = staged_songs.select(plain("title").alias("_t"), plain("artist_name").alias("_a"), "duration", "song_id", "artist_id",
                                  F.explode(F.sequence(F.lit(-seconds), F.lit(seconds))).alias("off"))

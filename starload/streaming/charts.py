@@ -33,7 +33,7 @@ def chart_changes(spark: SparkSession, folder: str, target: str, out: str, check
 
     def record(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fact = star.songplays(stage_events(batch.where(F.col("page") == star.PLAY_PAGE)), catalogue)
+        fact = star.songplays(stage_events(batch.where(F.col("page") == star.PLAY_PAGE)), catalogue, columns=["ds", "songid"])
         batch_writer(arrived_at)(title_days(fact, songs).withColumn("day_total", F.col("day_total").cast(TOTAL)), batch_id)
         arrived = session.read.schema(DAY_TOTALS).parquet(f"{arrived_at}/batch={batch_id}")
         first, last = arrived.agg(F.min("ds"), F.max("ds")).first()

@@ -57,3 +57,19 @@ def test_erasure_finds_its_listeners_once(spark, scratch):
     gone = spark.range(1).select(counted(F.lit(1)).alias("userid"))
     erasure.erase_listeners(spark, f"{scratch}/wh", gone).collect()
     assert found.value <= 2  # a filter may call it again for the same row
+
+
+def test_plays_leave_behind_what_their_fact_rows_do_not_need(spark):
+    songs = stage_songs(spark.createDataFrame(SONGS, RAW_SONGS))
+    moved = lambda df: " ".join(x for x in plan(df).splitlines() if "Exchange" in x or "HashAggregate" in x)
+    fact = star.songplays(stage_events(log(spark)), songs, across_files=True)
+    assert not [c for c in ("firstname#", "lastname#", "registration#", "artist#") if c in moved(fact)]
+    some = star.songplays(stage_events(log(spark)), songs, across_files=True, columns=["sessionid", "songid"])
+    assert "useragent" not in moved(some) and "location" not in moved(some)
+
+
+def test_lines_that_differ_only_in_a_column_left_behind_count_twice(spark):
+    lines = stage_events(log(spark).limit(1))
+    other = lines.withColumn("iteminsession", F.lit(99))
+    songs = stage_songs(spark.createDataFrame(SONGS, RAW_SONGS))
+    assert star.songplays(lines.union(lines).union(other), songs, across_files=True, columns=["sessionid", "songid"]).count() == 2
