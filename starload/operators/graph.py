@@ -12,12 +12,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.workspace import shared_root
+from starload.workspace import fresh_dir, shared_root
 
 
-def session_pairs(songplays: DataFrame, item: str, min_sessions: int = 1) -> DataFrame:
-    """(a, b, sessions) for items a < b played in at least ``min_sessions`` common sessions."""
+def _heard(songplays: DataFrame, item: str) -> DataFrame:
+    """Distinct (sessionid, item), stored, because pairs need them several times and plays are costly to build."""
+    spark, found = songplays.sparkSession, fresh_dir(songplays.sparkSession, "heard")
     seen = songplays.where(F.col(item).isNotNull()).select("sessionid", F.col(item).alias("item")).distinct()
+    seen.write.parquet(found)
+    return spark.read.schema(seen.schema).parquet(found)
+
+
+def _pairs(seen: DataFrame, min_sessions: int) -> DataFrame:
     if min_sessions > 1:
         frequent = seen.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sessions)
         seen = seen.join(frequent.select("item"), "item", "left_semi")
@@ -28,6 +34,11 @@ def session_pairs(songplays: DataFrame, item: str, min_sessions: int = 1) -> Dat
     return counts.where(F.col("sessions") >= min_sessions) if min_sessions > 1 else counts
 
 
+def session_pairs(songplays: DataFrame, item: str, min_sessions: int = 1) -> DataFrame:
+    """(a, b, sessions) for items a < b played in at least ``min_sessions`` common sessions."""
+    return _pairs(_heard(songplays, item), min_sessions)
+
+
 def co_listened_pairs(songplays: DataFrame, min_sessions: int = 5) -> DataFrame:
     return session_pairs(songplays, "songid", min_sessions).select(
         F.col("a").alias("song_a"), F.col("b").alias("song_b"), "sessions")

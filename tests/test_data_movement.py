@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starload.operators import audits, erasure, listeners, star
+from starload.operators import audits, erasure, graph, listeners, star
 from starload.plans import jobs
 from starload.schemas import RAW_LOG, RAW_SONGS
 from starload.sources.raw import LogSource, SongSource
@@ -73,3 +73,15 @@ def test_lines_that_differ_only_in_a_column_left_behind_count_twice(spark):
     other = lines.withColumn("iteminsession", F.lit(99))
     songs = stage_songs(spark.createDataFrame(SONGS, RAW_SONGS))
     assert star.songplays(lines.union(lines).union(other), songs, across_files=True, columns=["sessionid", "songid"]).count() == 2
+
+
+def test_plays_are_built_once_for_all_uses_of_their_pairs(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(session):
+        built.add(1)
+        return session
+
+    plays = spark.range(40).select(counted((F.col("id") / 4).cast("int")).alias("sessionid"), (F.col("id") % 4).cast("string").alias("artistid"))
+    assert graph.co_listened_pairs(plays.withColumnRenamed("artistid", "songid")).count() == 6 and built.value == 40
