@@ -125,8 +125,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
 
 def artist_components(songplays: DataFrame, min_sessions: int = 3) -> DataFrame:
     """Connected components of artists linked by at least ``min_sessions`` common sessions."""
-    nodes = songplays.where(F.col("artistid").isNotNull()).select(F.col("artistid").alias("node")).distinct()
-    links = session_pairs(songplays, "artistid", min_sessions).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    heard = _heard(songplays, "artistid")
+    nodes = heard.select(F.col("item").alias("node")).distinct()
+    links = _pairs(heard, min_sessions).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     labels = connected_components(nodes, links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("artistid"), F.col("label").alias("component"),

@@ -84,4 +84,4 @@ def test_plays_are_built_once_for_all_uses_of_their_pairs(spark):
         return session
 
     plays = spark.range(40).select(counted((F.col("id") / 4).cast("int")).alias("sessionid"), (F.col("id") % 4).cast("string").alias("artistid"))
-    assert graph.co_listened_pairs(plays.withColumnRenamed("artistid", "songid")).count() == 6 and built.value == 40
+    assert graph.artist_components(plays).where("size = 4").count() == 4 and built.value == 40
