@@ -49,42 +49,44 @@ def _ensure_checkpoint_dir(spark) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000,
-             checkpoint_every: int = 1) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000) -> DataFrame:
     """PageRank over a weighted, symmetric edge list (src, dst, w); nodes are edge endpoints.
 
-    rank(b) = (1-d)/N + d * sum_a rank(a) * w(a,b) / out(a); iterates until no rank moves by more than
-    ``tol``. Links and ranks are hash-partitioned alike on the source node, so a step shuffles only the
-    contributions (pre-summed per destination inside each task). Every node of a symmetric edge list
-    receives a contribution, so no node drops out.
+    rank(b) = (1-d)/N + d * sum_a rank(a) * w(a,b) / out(a), solved until no rank would move by more than ``tol`` if the
+    equation were applied once more. As w is symmetric, the equations for x = rank / out are symmetric and positive
+    definite, so conjugate gradients solve them in far fewer passes over the edges than applying them again and again.
+    A pass shuffles only the contributions (pre-summed per destination inside each task). Every node of a symmetric
+    edge list receives a contribution, so no node drops out.
     """
     spark = edges.sparkSession
     _ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    links = (edges.join(out, "src").select(F.col("src").alias("node"), "dst", (F.col("w") / F.col("out")).alias("share"))
-             .repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK))
+    links = edges.select("src", "dst", "w").repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    out = links.groupBy("src").agg(F.sum("w").alias("out")).select(F.col("src").alias("node"), "out").checkpoint()
     n = out.count()
     if not n:  # no edges, no nodes
-        return out.select(F.col("src").alias("node"), F.lit(0.0).alias("rank"))
-    ranks = out.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank")).repartition(parts, "node")
-    ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
-    for i in range(max_iter):
-        contrib = links.join(ranks, "node").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("rank") * F.col("share")).alias("s"))
-        new = contrib.select("node", (F.lit((1 - damping) / n) + F.lit(damping) * F.col("s")).alias("rank"))
-        new = new.repartition(parts, "node")
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
-            F.max(F.abs(F.col("rank") - F.col("old")))).collect()[0][0]
-        ranks.unpersist()
-        ranks = new
-        if delta is not None and delta <= tol:
+        return out.select("node", F.lit(0.0).alias("rank"))
+    start = (1 - damping) / n
+    # gap: how far each rank would move; towards: the direction in which x is changed next
+    state = out.select("node", "out", F.lit(0.0).alias("x"), F.lit(start).alias("gap"), (F.lit(start) / F.col("out")).alias("towards"))
+    square = F.sum(F.col("gap") * F.col("gap") / F.col("out"))
+    size = state.agg(square).first()[0]
+    for _ in range(max_iter):
+        offers = links.join(state.select(F.col("node").alias("src"), "towards"), "src").groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("w") * F.col("towards")).alias("offered"))
+        state = state.join(offers, "node").withColumn("change", F.col("out") * F.col("towards") - F.lit(damping) * F.col("offered"))
+        state = state.drop("offered").repartition(parts, "node").checkpoint()
+        step = size / state.agg(F.sum(F.col("towards") * F.col("change"))).first()[0]
+        state = state.select("node", "out", (F.col("x") + F.lit(step) * F.col("towards")).alias("x"),
+                             (F.col("gap") - F.lit(step) * F.col("change")).alias("gap"), "towards")
+        before, (size, furthest) = size, state.agg(square, F.max(F.abs("gap"))).first()
+        if furthest <= tol:
             break
+        state = state.withColumn("towards", F.col("gap") / F.col("out") + F.lit(size / before) * F.col("towards"))
     else:
-        raise RuntimeError(f"ranks still move by {delta} after {max_iter} steps")
+        raise RuntimeError(f"ranks still move by {furthest} after {max_iter} steps")
     links.unpersist()
-    return ranks
+    return state.select("node", (F.col("x") * F.col("out")).alias("rank"))
 
 
 def artist_rank(songplays: DataFrame) -> DataFrame:
