@@ -182,3 +182,10 @@ def test_reconciling_keeps_a_line_sent_again_once(spark, scratch):
     found = jobs.reconcile_level_history(spark, stage_events(spark.createDataFrame(rows, RAW_LOG)), scratch).orderBy("ds").collect()
     assert [tuple(r)[1:] for r in found] == [(1, 0, 1, 0, 0), (1, 0, 0, 0, 0)]
     assert spark.read.parquet(f"{scratch}/level_lines/version=*").count() == 1
+
+
+def test_changes_count_repeated_rows(spark):
+    table = lambda *values: spark.createDataFrame([(v,) for v in values], "songid string")
+    changes = deliveries._changes(table("a", "a", "a", "b", None), table("a", "b", "c", "c", None))
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, changes.collect())) == [("added", "c"), ("added", "c"), ("removed", "a"), ("removed", "a")]
