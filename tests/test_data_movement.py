@@ -9,6 +9,7 @@ from starload.plans import jobs
 from starload.schemas import RAW_LOG, RAW_SONGS
 from starload.sources.raw import LogSource, SongSource
 from starload.sources.staging import stage_events, stage_songs
+from starload.streaming import jobs as streams
 from tests.test_pipeline_edges import SONGS
 from tests.test_repeated_runs import play
 
@@ -85,3 +86,15 @@ def test_plays_are_built_once_for_all_uses_of_their_pairs(spark):
 
     plays = spark.range(40).select(counted((F.col("id") / 4).cast("int")).alias("sessionid"), (F.col("id") % 4).cast("string").alias("artistid"))
     assert graph.artist_components(plays).where("size = 4").count() == 4 and built.value == 40
+
+
+def test_a_day_that_arrives_is_written_by_several_tasks(spark, scratch):
+    plays = spark.createDataFrame([play(1, str(n)) for n in range(1, 60)], RAW_LOG)
+    plays.coalesce(1).write.parquet(f"{scratch}/incoming")
+    jobs.stage_catalogue(spark, spark.createDataFrame(SONGS, RAW_SONGS), f"{scratch}/wh")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = streams.ingest_new_files(spark, f"{scratch}/incoming", f"{scratch}/wh", f"{scratch}/checkpoint")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert rows.count() == 59 and len(rows.inputFiles()) > 1
