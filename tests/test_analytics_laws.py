@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from starload.operators import models
 from starload.plans import queries
 
 
@@ -146,3 +147,28 @@ def test_recommendations_are_unplayed_catalogue_songs(spark, sf_small):
     assert max(per_user.values()) <= 10
     for r in rows:
         assert (r.userid, r.songid) not in played and r.songid in catalogue
+
+
+def test_best_unplayed_songs_equal_a_full_ranking_in_any_blocks(spark, monkeypatch):
+    """Made-up factors of small whole numbers, so that many songs are equally good."""
+    monkeypatch.setattr(models, "LISTENER_BLOCK", 7)
+    monkeypatch.setattr(models, "SONG_BLOCK", 5)
+    monkeypatch.setattr(models, "SCORES_AT_ONCE", 12)
+    users = {u: [float(u % 3), float(u % 4)] for u in range(20)}
+    items = {i: [float(i % 2), float(i % 5)] for i in range(1, 24) if i != 9}
+    played = {(u, i) for u in range(19) for i in items if (u + i) % 3 == 0} | {(19, i) for i in items if i > 3}
+    factors = lambda of: spark.createDataFrame(list(of.items()), "id int, features array<float>")
+    got = models.best_unplayed(factors(users), factors(items), spark.createDataFrame(sorted(played), "userid int, item int"), 4)
+    score = lambda u, i: sum(a * b for a, b in zip(users[u], items[i]))
+    ranked = {u: sorted((-score(u, i), i) for i in items if (u, i) not in played)[:4] for u in users}
+    assert {(r.userid, r["rank"], r.item, r.score) for r in got.collect()} == {
+        (u, n, i, -s) for u, best in ranked.items() for n, (s, i) in enumerate(best, 1)}
+
+
+def test_best_scores_are_found_by_the_best_of_each_run():
+    scores = np.random.default_rng(5).integers(0, 400, (6, 7000)).astype(np.float32)
+    ids, played = np.arange(7000) * 2, [None, [0, 3, 14000], *[list(range(0, 14000, 4))] * 4]
+    row, col = models._largest_unplayed(scores.copy(), ids, played, 10)
+    for n, items in enumerate(played):
+        free = [c for c in range(7000) if c * 2 not in (items or [])]
+        assert col[row == n].tolist() == sorted(free, key=lambda c: (-scores[n, c], c))[:10]
