@@ -98,3 +98,9 @@ def test_a_day_that_arrives_is_written_by_several_tasks(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert rows.count() == 59 and len(rows.inputFiles()) > 1
+
+
+def test_repeated_lines_are_remembered_by_digest(spark, scratch):
+    log(spark).union(log(spark)).coalesce(1).write.parquet(f"{scratch}/incoming")
+    assert streams.dedup_lines(spark, f"{scratch}/incoming", f"{scratch}/out", f"{scratch}/checkpoint").count() == 3
+    assert spark.read.format("statestore").load(f"{scratch}/checkpoint").select("key.*").columns == ["line"]
